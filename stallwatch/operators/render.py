@@ -103,7 +103,8 @@ def render_report_html(summary_text: DataFrame, timeline_text: DataFrame, alerts
         F.lit("<p>Total timeouts: "), F.col("total_timeouts").cast("string"),
         F.lit(". Notification threshold: "), F.col("threshold").cast("string"),
         F.lit(".</p></body></html>"))
-    return r.select(*by, "total_timeouts", "threshold", "alert", body.alias("body"))
+    extra = [c for c in alerts.columns if c not in (*by, "total_timeouts", "threshold", "alert")]
+    return r.select(*by, "total_timeouts", "threshold", "alert", body.alias("body"), *extra)
 
 
 def build_outbox(reports: DataFrame, settings: DataFrame, run_date: Column,
