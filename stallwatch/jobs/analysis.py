@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL, PARSE_EVENTS_SQL
 from stallwatch.jobs.params import MIN_SERVERS, TOP_N_PER_DATABASE
 from stallwatch.operators import analysis as an
+from stallwatch.operators import approx, clustering, forecast, graphs, similarity
+from stallwatch.operators.history import NATURAL_KEY
+from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.operators.parsing import parse_events as _parse_events
 from stallwatch.plans.capture import spread_for_parsing, surviving_timeouts
 from stallwatch.sources.tables import Tables
@@ -257,3 +260,51 @@ c AS (SELECT h.server_name, h.hour_start, h.n, k, coalesce(p.n, 0) AS pn
 SELECT server_name, hour_start, n AS n_timeouts, avg(pn) AS baseline_mean FROM c
 GROUP BY server_name, hour_start, n HAVING n > avg(pn) + 3 * stddev_pop(pn)
 """
+
+
+def approx_distinct_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: rows and a sketch estimate of distinct statement texts."""
+    return approx.approx_distinct_statements(_surviving(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object: approximate duration median and tail."""
+    return approx.approx_duration_quantiles(_surviving(spark, tables_dir))
+
+
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects making up at least 1% of surviving timeouts, found with bounded memory."""
+    return approx.approx_heavy_hitters(_surviving(spark, tables_dir))
+
+
+def co_timeout_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: groups of objects timing out together in the same transactions."""
+    return graphs.co_timeout_components(_surviving(spark, tables_dir))
+
+
+def near_duplicate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of timed-out batch texts that are near copies of each other."""
+    return similarity.near_duplicate_batches(_surviving(spark, tables_dir))
+
+
+def statement_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements clustered by CPU, reads, writes and duration."""
+    return clustering.statement_clusters(_surviving(spark, tables_dir))
+
+
+def timeout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: forecast daily timeouts for the week after the data ends.
+
+    Input is stored history plus the surviving new timeouts not yet stored
+    (by natural key), so loads that overlap history are not counted twice.
+    """
+    t = Tables(spark, tables_dir)
+    h = t.timeouts_history.select(*HISTORY_COLUMNS)
+    stored = h.select(*NATURAL_KEY).dropna().distinct()
+    new = _surviving(spark, tables_dir).select(*HISTORY_COLUMNS).join(stored, NATURAL_KEY, "left_anti")
+    return forecast.timeout_forecast(h.unionByName(new))
+
+
+APPROX_DISTINCT_STATEMENTS_SQL = f"""
+SELECT server_name, count(*) AS rows, count(DISTINCT sql_text) AS distinct_statements FROM {_S} GROUP BY 1
+"""

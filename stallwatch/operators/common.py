@@ -97,7 +97,7 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
 
 
 def min_label_components(edges: DataFrame, node_cols: list[str], hub_cols: list[str],
-                         label_col: str, max_iterations: int = 100) -> DataFrame:
+                         label_col: str, max_iterations: int = 100, hops_per_round: int = 4) -> DataFrame:
     """Connected components of a bipartite node-hub graph by min-label propagation.
 
     ``edges`` holds one row per (node, hub) link and the node's own
@@ -113,17 +113,20 @@ def min_label_components(edges: DataFrame, node_cols: list[str], hub_cols: list[
     from stallwatch.session import checkpoint_root
 
     checkpoint_root(edges.sparkSession)
-    links = edges.select(*node_cols, *hub_cols).distinct().checkpoint(eager=True)
-    labels = (edges.groupBy(*node_cols).agg(F.min(label_col).alias("component"))
-              .checkpoint(eager=True))
+    base = edges.select(*dict.fromkeys([*node_cols, *hub_cols, label_col])).checkpoint(eager=True)
+    links = base.select(*dict.fromkeys([*node_cols, *hub_cols])).distinct().checkpoint(eager=True)
+    labels = base.groupBy(*node_cols).agg(F.min(label_col).alias("component")).checkpoint(eager=True)
     for _ in range(max_iterations):
-        hub = (links.join(labels, node_cols).groupBy(*hub_cols)
-               .agg(F.min("component").alias("_hub_label")))
-        proposed = (links.join(hub, hub_cols).groupBy(*node_cols)
-                    .agg(F.min("_hub_label").alias("_new")))
-        updated = (labels.join(proposed, node_cols, "left")
-                   .select(*node_cols, F.least(F.col("component"), F.col("_new")).alias("component"),
-                           (F.col("_new") < F.col("component")).alias("_changed"))
+        current = labels
+        for _ in range(hops_per_round):
+            hub = (links.join(current, node_cols).groupBy(*hub_cols)
+                   .agg(F.min("component").alias("_hub_label")))
+            proposed = (links.join(hub, hub_cols).groupBy(*node_cols)
+                        .agg(F.min("_hub_label").alias("_new")))
+            current = (current.join(proposed, node_cols, "left")
+                       .select(*node_cols, F.least(F.col("component"), F.col("_new")).alias("component")))
+        updated = (current.join(labels.withColumnRenamed("component", "_old"), node_cols)
+                   .select(*node_cols, "component", (F.col("component") < F.col("_old")).alias("_changed"))
                    .checkpoint(eager=True))
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
