@@ -265,3 +265,23 @@ def timeout_spikes(events: DataFrame, min_count: int = 5, weeks: int = 4, sigmas
                   F.stddev_pop(F.coalesce("_pn", F.lit(0))).alias("_sd")))
     return (stats.filter(F.col("n_timeouts") > F.col("baseline_mean") + sigmas * F.col("_sd"))
             .select("server_name", "hour_start", "n_timeouts", F.col("baseline_mean").cast("double")))
+
+
+def timeout_bursts(rows: DataFrame, gap_minutes: int = 5, min_rows: int = 5) -> DataFrame:
+    """Bursts: maximal runs of one object's timeouts on a server, each within ``gap_minutes`` of the last.
+
+    Uses session windows on ``event_utc``: a session grows while the next
+    row follows within the gap (the gap is padded by one microsecond so that
+    exactly ``gap_minutes`` still joins).  Sessions are merged inside each task
+    before the shuffle.  Computed over the whole stored table, a late file
+    that bridges two bursts yields one merged burst, never both.
+    """
+    e = rows.filter(F.col("object_name").isNotNull()).withColumn("_okey", name_key("object_name"))
+    names = e.groupBy("server_name", "_okey").agg(display_name("object_name").alias("object_name"))
+    gap = f"{gap_minutes} minutes 1 microsecond"
+    bursts = (e.groupBy("server_name", "_okey", F.session_window("event_utc", gap).alias("_s"))
+              .agg(F.min("event_utc").alias("burst_start"), F.max("event_utc").alias("burst_end"),
+                   F.count(F.lit(1)).alias("n_timeouts"))
+              .filter(F.col("n_timeouts") >= min_rows))
+    return (bursts.join(names, ["server_name", "_okey"])
+            .select("server_name", "object_name", "burst_start", "burst_end", "n_timeouts"))

@@ -91,15 +91,16 @@ def _event_utc(ts: Column) -> Column:
     return F.when(ts.rlike(_ISO_UTC), made)
 
 
-def parse_records(records: DataFrame, keep_payload: bool = False) -> DataFrame:
+def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple = ()) -> DataFrame:
     """Parse every record (no deduplication) into typed columns plus ``reject_reason``.
 
     ``reject_reason`` is NULL for a good record, else the first that applies of
     'malformed' (not well-formed XML), 'no_timestamp' (no valid ISO-8601 UTC
     timestamp attribute) and 'bad_number' (a numeric field that is not an
-    integer in range).  With ``keep_payload`` the raw ``event_data`` is kept.
+    integer in range).  With ``keep_payload`` the raw ``event_data`` is kept;
+    columns named in ``carry`` are passed through unchanged.
     """
-    extra = ["event_data"] if keep_payload else []
+    extra = (["event_data"] if keep_payload else []) + list(carry)
     base = ["server_name", "file_name", "file_offset", "event_name", *extra]
     # Generators keep one evaluation per row: a later filter on a parsed field
     # cannot be pushed below them and so cannot re-run the parser or lookups.

@@ -71,11 +71,14 @@ def to_local_time(events: DataFrame, offset_minutes=None) -> DataFrame:
             .withColumn("event_date", F.to_date("event_time")))
 
 
-def timeout_events(parsed: DataFrame, servers: DataFrame) -> DataFrame:
-    """Timeouts of parsed events with history columns plus the record key; id is NULL."""
+def timeout_events(parsed: DataFrame, servers: DataFrame, carry: tuple = ()) -> DataFrame:
+    """Timeouts of parsed events with history columns plus the record key; id is NULL.
+
+    Columns named in ``carry`` are passed through after the standard ones.
+    """
     t = normalize_statements(filter_timeouts(parsed))
     t = to_local_time(with_server_offsets(t, servers))
-    return t.withColumn("id", F.lit(None).cast("bigint")).select(*TIMEOUT_COLUMNS)
+    return t.withColumn("id", F.lit(None).cast("bigint")).select(*TIMEOUT_COLUMNS, *carry)
 
 
 def to_local_time_zone(timeouts: DataFrame, servers: DataFrame) -> DataFrame:
