@@ -248,8 +248,8 @@ def _write_request_outbox(spark: SparkSession, requests: DataFrame, history: Dat
     """Render and write one message per alerting request with recipients."""
     alerting = requests.filter(F.col("alert") & F.col("recipients").isNotNull())
     days = alerting.select("request_id", "server_name", "window_start", "window_end",
-                           F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("event_date"))
-    rows = (days.join(history, ["server_name", "event_date"])
+                           F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("_day"))
+    rows = (days.join(history.withColumn("_day", F.to_date("event_time")), ["server_name", "_day"])
             .filter((F.col("event_time") > F.col("window_start")) & (F.col("event_time") <= F.col("window_end"))))
     keys = alerting.select("request_id", "threshold", "window_start", "window_end")
     rows = rows.drop("threshold", "window_start", "window_end")

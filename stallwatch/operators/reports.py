@@ -26,17 +26,21 @@ def window_predicate(start, end, col: str = "event_time") -> F.Column:
     return (F.col(col) > ntz(start)) & (F.col(col) <= ntz(end))
 
 
-def filter_window(df: DataFrame, start, end, col: str = "event_time") -> DataFrame:
+def filter_window(df: DataFrame, start, end, col: str = "event_time",
+                  prune_dates: bool = False) -> DataFrame:
     """Keep rows in the half-open window (start, end].
 
-    The date bounds are added as well, so a history partitioned by
-    ``event_date`` prunes whole partitions, and Parquet min/max statistics skip
-    row groups when it is not.
+    The time bounds reach the Parquet scan, where min/max statistics skip row
+    groups.  With ``prune_dates`` the matching ``event_date`` bounds are added
+    too, so a table partitioned by ``event_date`` skips whole partitions; use
+    it only for tables whose ``event_date`` is derived from ``event_time`` (as
+    this library writes them), since stored rows from elsewhere may disagree.
     """
     start_c, end_c = ntz(start), ntz(end)
-    return df.filter((F.col(col) > start_c) & (F.col(col) <= end_c)
-                     & (F.col("event_date") >= F.to_date(start_c))
-                     & (F.col("event_date") <= F.to_date(end_c)))
+    cond = (F.col(col) > start_c) & (F.col(col) <= end_c)
+    if prune_dates:
+        cond = cond & (F.col("event_date") >= F.to_date(start_c)) & (F.col("event_date") <= F.to_date(end_c))
+    return df.filter(cond)
 
 
 def summarize_timeouts(events: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:

@@ -13,13 +13,14 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY).parquet(path)
 
 
-def read_history_window(spark: SparkSession, path: str, start, end) -> DataFrame:
+def read_history_window(spark: SparkSession, path: str, start, end, prune_dates: bool = False) -> DataFrame:
     """History rows with ``start < event_time <= end``.
 
-    The time bounds reach the Parquet scan as pushed filters and the derived
-    ``event_date`` bounds prune partitions of a partitioned table.
+    The time bounds reach the Parquet scan as pushed filters.  For a history
+    written by this library (``event_date`` derived from ``event_time``), pass
+    ``prune_dates=True`` so the date bounds also prune ``event_date`` partitions.
     """
-    return filter_window(read_history(spark, path), start, end)
+    return filter_window(read_history(spark, path), start, end, prune_dates=prune_dates)
 
 
 def append_history(rows: DataFrame, path: str) -> None:

@@ -24,9 +24,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.10g}")
+        return None if math.isnan(v) else float(f"{v:.8g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
+        return float(f"{float(v):.8g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
