@@ -9,9 +9,7 @@ from stallwatch.jobs.capture import (PARSE_EVENTS_SQL, QUARANTINE_BAD_RECORDS_SQ
 from stallwatch.jobs.params import MIN_GAP_HOURS
 from stallwatch.operators import audit as au
 from stallwatch.operators.parsing import parse_events as _parse_events
-from stallwatch.operators.parsing import quarantine_bad_records as _quarantine
-from stallwatch.operators.suppression import suppress_exceptions as _suppress
-from stallwatch.plans.capture import spread_for_parsing, timeouts_from_records
+from stallwatch.plans.capture import capture_outputs, spread_for_parsing
 from stallwatch.sources.tables import Tables
 
 
@@ -59,11 +57,9 @@ def landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fleet_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One health row per monitored server."""
     t = Tables(spark, tables_dir)
-    records = t.xe_records
-    timeouts = timeouts_from_records(records, t.monitored_servers).cache()
-    return au.fleet_overview(t.monitored_servers, t.export_files, records,
-                             _quarantine(spread_for_parsing(records)), timeouts,
-                             _suppress(timeouts, t.timeout_exceptions))
+    out = capture_outputs(t.xe_records, t.monitored_servers, t.timeout_exceptions)
+    return au.fleet_overview(t.monitored_servers, t.export_files, t.xe_records,
+                             out.quarantine, out.timeouts, out.surviving)
 
 
 # ---------------------------------------------------------------------------

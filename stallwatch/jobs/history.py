@@ -12,9 +12,9 @@ from stallwatch.jobs.params import (ALERT_CANDIDATES, NOW_UTC, REPLAY_FIRST_DAY,
                                     REPORT_END, REPORT_START, RUN_DATE, TOP_N)
 from stallwatch.operators import history as hist
 from stallwatch.operators import reports as rep
-from stallwatch.operators.common import broadcast_if_small
+from stallwatch.operators.common import broadcast_if_small, materialize
 from stallwatch.plans import ingest as ing
-from stallwatch.plans.capture import surviving_timeouts
+from stallwatch.plans.capture import capture_outputs, surviving_timeouts
 from stallwatch.plans.reporting import build_reports, report_overview
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import new_run_folder
@@ -70,8 +70,8 @@ def ingest_event_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                          f"{folder}/history", f"{folder}/quarantine")
 
 
-def _incremental(spark: SparkSession, t: Tables) -> DataFrame:
-    return hist.incremental_batch(_surviving(t), t.export_files, t.timeouts_history, t.monitored_servers,
+def _incremental(spark: SparkSession, t: Tables, surviving: DataFrame) -> DataFrame:
+    return hist.incremental_batch(surviving, t.export_files, t.timeouts_history, t.monitored_servers,
                                   NOW_UTC).select(*HISTORY_COLUMNS)
 
 
@@ -84,8 +84,9 @@ def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     folder = new_run_folder(spark, "ingest_incremental")
-    ing.write_quarantine(t.xe_records, f"{folder}/quarantine")
-    batch = ing.fixed_batch(_incremental(spark, t))
+    out = capture_outputs(t.xe_records, t.monitored_servers, t.timeout_exceptions)
+    out.quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    batch = ing.fixed_batch(_incremental(spark, t, out.surviving))
     batch.write.mode("append").partitionBy("event_date").parquet(f"{folder}/history")
     return read_history(spark, f"{folder}/history")
 
@@ -110,7 +111,7 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lost_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server, surviving timeouts that cursor-based scheduled ingest never stores."""
     t = Tables(spark, tables_dir)
-    surviving = _surviving(t)
+    surviving = materialize(_surviving(t))
     replayed = hist.replay_scheduled_ingest(surviving, t.export_files, t.timeouts_history,
                                             t.monitored_servers, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
     stored_keys = t.timeouts_history.select(*hist.NATURAL_KEY).dropna().distinct()
@@ -131,7 +132,7 @@ def report_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports on stored history for the standard window for every active server (history untouched)."""
     t = Tables(spark, tables_dir)
     active = t.monitored_servers.filter(F.col("active"))
-    window = rep.filter_window(t.timeouts_history, REPORT_START, REPORT_END)
+    window = materialize(rep.filter_window(t.timeouts_history, REPORT_START, REPORT_END))
     reports = build_reports(window, active.select("server_name", "threshold"), _settings(active),
                             ntz(REPORT_START), ntz(REPORT_END), ntz(RUN_DATE), TOP_N)
     reports.write(new_run_folder(spark, "report_only"))
@@ -142,17 +143,19 @@ def ingest_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled entry point: ingest new timeouts, then report on each server's new window."""
     t = Tables(spark, tables_dir)
     folder = new_run_folder(spark, "ingest_and_report")
-    ing.write_quarantine(t.xe_records, f"{folder}/quarantine")
+    out = capture_outputs(t.xe_records, t.monitored_servers, t.timeout_exceptions)
+    out.quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     cur = ing.fixed_batch(hist.cursors(t.timeouts_history, t.monitored_servers, NOW_UTC))
-    batch = ing.fixed_batch(_incremental(spark, t))
+    batch = ing.fixed_batch(_incremental(spark, t, out.surviving))
     batch.write.mode("append").partitionBy("event_date").parquet(f"{folder}/history")
     after = t.timeouts_history.select(*HISTORY_COLUMNS).unionByName(read_history(spark, f"{folder}/history"))
     active = t.monitored_servers.filter(F.col("active"))
     keys = (active.select("server_name", "threshold").join(cur, "server_name")
             .withColumnRenamed("cursor", "window_start").withColumnRenamed("now_local", "window_end"))
     bounds = broadcast_if_small(keys.select("server_name", "window_start", "window_end"))
-    window = (after.join(bounds, "server_name")
-              .filter((F.col("event_time") > F.col("window_start")) & (F.col("event_time") <= F.col("window_end"))))
+    window = materialize(after.join(bounds, "server_name")
+                         .filter((F.col("event_time") > F.col("window_start"))
+                                 & (F.col("event_time") <= F.col("window_end"))))
     reports = build_reports(window, keys, _settings(active), F.col("window_start"), F.col("window_end"),
                             ntz(NOW_UTC), TOP_N)
     reports.write(f"{folder}/reports")

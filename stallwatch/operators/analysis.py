@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import iso_weekday
 from stallwatch.functions.keys import display_name, name_key
-from stallwatch.operators.common import global_row_number, nearest_rank_percentiles, top_n_within
+from stallwatch.operators.common import global_row_number, materialize, nearest_rank_percentiles, top_n_within
 
 
 def _okey(df: DataFrame) -> DataFrame:
@@ -120,9 +120,9 @@ def cpu_share_by_object(events: DataFrame) -> DataFrame:
     per_obj = (_okey(events).groupBy("server_name", "_okey")
                .agg(display_name("object_name").alias("object_name"),
                     F.coalesce(F.sum("cpu_time"), F.lit(0)).alias("sum_cpu")))
-    totals = per_obj.groupBy(F.col("server_name").alias("_t_server")).agg(F.sum("sum_cpu").alias("_total"))
     ranked = global_row_number(per_obj, [F.col("sum_cpu").desc(), F.col("object_name").asc_nulls_last()],
                                ["server_name"], "rank")
+    totals = ranked.groupBy(F.col("server_name").alias("_t_server")).agg(F.sum("sum_cpu").alias("_total"))
     return (ranked.join(totals, F.col("server_name") == F.col("_t_server"))
             .select("server_name", "object_name", "sum_cpu",
                     F.when(F.col("_total") != 0, F.col("sum_cpu") / F.col("_total")).cast("double").alias("share"),
@@ -144,7 +144,7 @@ def cross_server_objects(events: DataFrame, min_servers: int = 5) -> DataFrame:
 
 def duration_percentiles(events: DataFrame) -> DataFrame:
     """Exact nearest-rank p50, p95 and p99 of duration per object key across the fleet."""
-    e = _okey(events)
+    e = materialize(_okey(events).select("_okey", "object_name", "duration"))
     names = e.groupBy(F.col("_okey").alias("_n_okey")).agg(display_name("object_name").alias("object_name"))
     pct = nearest_rank_percentiles(e, ["_okey"], "duration", {"p50": 50, "p95": 95, "p99": 99})
     return (pct.join(names, F.col("_okey").eqNullSafe(F.col("_n_okey")))

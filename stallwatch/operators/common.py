@@ -21,6 +21,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where an expensive input (parsed XML) feeds several branches of one
+    job; the stored copy also cuts lineage, so a lost executor recomputes from
+    the checkpoint instead of from the raw records.
+    """
+    from stallwatch.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def rank_within(df: DataFrame, partition_cols: list[str], order: list[Column],
                 name: str = "pos") -> DataFrame:
     """Number rows from 1 within each partition in the given order."""
@@ -82,7 +95,8 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
     """
     vals = df.filter(F.col(value).isNotNull()).select(*keys, value)
     ranked = global_row_number(vals, [F.col(value).asc()], keys, "_rank")
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(value).alias("max_value"))
+    # Counts come from the numbered (already materialised) rows: the input is read once.
+    counts = ranked.groupBy(*keys).agg(F.max("_rank").alias("n"), F.max(value).alias("max_value"))
     counts = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "n", "max_value")
     r = ranked.join(counts, [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys])
     targets = {col: F.expr(f"(n * {p} + 99) div 100") for col, p in percents.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import DEFAULT_TIMES, DEFAULT_WEEKDAYS, next_report_time
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
-from stallwatch.operators.common import broadcast_if_small, global_row_number
+from stallwatch.operators.common import broadcast_if_small, global_row_number, materialize
 from stallwatch.schemas import HISTORY_COLUMNS
 
 LOAD_ORDER = ["event_utc", "server_name", "file_name", "file_offset"]
@@ -139,7 +139,7 @@ def replay_scheduled_ingest(surviving: DataFrame, files: DataFrame, history: Dat
     after_last_day = F.date_add(F.to_date(F.lit(last_day)), 1).cast("timestamp_ntz")
     first_run_floor = F.to_date(F.lit(first_day)).cast("timestamp_ntz")
     rows = rows.withColumn("run_time", next_report_time(F.greatest(ready, first_run_floor), weekdays, times))
-    rows = rows.filter(F.col("run_time") < after_last_day)
+    rows = materialize(rows.filter(F.col("run_time") < after_last_day))
     per_run = rows.groupBy("server_name", "run_time").agg(F.max("event_time").alias("_run_max"))
     stored = history.groupBy("server_name").agg(F.max("event_time").alias("_stored_max"))
     w = Window.partitionBy("server_name").orderBy("run_time").rowsBetween(Window.unboundedPreceding, -1)

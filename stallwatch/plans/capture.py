@@ -16,8 +16,12 @@ identical, so doing them before deduplication gives the same rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, functions as F
 
+from stallwatch.operators.common import materialize
+
 from stallwatch.operators.parsing import distinct_records, parse_records
 from stallwatch.operators.suppression import suppress_exceptions
 from stallwatch.operators.timeouts import timeout_events, timeout_kinds_filter
@@ -52,3 +56,31 @@ def surviving_timeouts(records: DataFrame, servers: DataFrame, rules: DataFrame)
     """Distinct timeouts that no exception rule matches."""
     parsed = good_parsed(records.filter(timeout_kinds_filter()))
     return distinct_records(suppress_exceptions(timeout_events(parsed, servers), rules))
+
+
+@dataclass
+class CaptureOutputs:
+    """Everything one load derives from the records, from a single parse."""
+
+    quarantine: DataFrame
+    timeouts: DataFrame
+    surviving: DataFrame
+
+
+def capture_outputs(records: DataFrame, servers: DataFrame, rules: DataFrame) -> CaptureOutputs:
+    """Quarantine, timeouts and surviving timeouts from one materialised parse.
+
+    Loads need both the rejected records and the survivors; parsing once and
+    storing the typed rows (raw payload kept only for rejects) is cheaper
+    than parsing the XML twice.
+    """
+    parsed = parse_records(spread_for_parsing(records), keep_payload=True)
+    parsed = materialize(parsed.withColumn(
+        "event_data", F.when(F.col("reject_reason").isNotNull(), F.col("event_data"))))
+    quarantine = distinct_records(parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "server_name", "file_name", "file_offset", "event_name", F.col("reject_reason").alias("reason"),
+        "event_data"))
+    good = parsed.filter(F.col("reject_reason").isNull() & timeout_kinds_filter()).drop("reject_reason", "event_data")
+    timeouts = timeout_events(good, servers)
+    surviving = distinct_records(suppress_exceptions(timeouts, rules))
+    return CaptureOutputs(quarantine, distinct_records(timeouts), surviving)

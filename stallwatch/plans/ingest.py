@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stallwatch.operators.history import assign_ids, incremental_batch, merge_history
 from stallwatch.operators.parsing import quarantine_bad_records
-from stallwatch.plans.capture import spread_for_parsing, surviving_timeouts
+from stallwatch.plans.capture import capture_outputs, spread_for_parsing
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import checkpoint_root
 from stallwatch.sources.history import append_history, read_history, write_history
@@ -24,8 +24,9 @@ def full_load(spark: SparkSession, records: DataFrame, servers: DataFrame, rules
     Surviving timeouts of distinct, well-formed records get ids 1, 2, 3, ... in
     load order; rejected records go to the quarantine table.
     """
-    write_quarantine(records, quarantine_path)
-    rows = assign_ids(surviving_timeouts(records, servers, rules), 1)
+    out = capture_outputs(records, servers, rules)
+    out.quarantine.write.mode("append").parquet(quarantine_path)
+    rows = assign_ids(out.surviving, 1)
     write_history(rows.select(*HISTORY_COLUMNS), history_path)
     return read_history(spark, history_path)
 
@@ -49,11 +50,12 @@ def ingest_run(spark: SparkSession, records: DataFrame, files: DataFrame, server
     A second run with the same inputs appends nothing, since every candidate
     is then at or before the cursor.
     """
+    out = capture_outputs(records, servers, rules)
     if quarantine_path:
-        write_quarantine(records, quarantine_path)
+        out.quarantine.write.mode("append").parquet(quarantine_path)
     history = read_history(spark, history_path)
-    batch = fixed_batch(incremental_batch(surviving_timeouts(records, servers, rules), files,
-                                          history, servers, now_utc).select(*HISTORY_COLUMNS))
+    batch = fixed_batch(incremental_batch(out.surviving, files, history, servers, now_utc)
+                        .select(*HISTORY_COLUMNS))
     append_history(batch, history_path)
     return batch
 

@@ -12,6 +12,7 @@ def _plan(df) -> str:
 
 
 def test_surviving_timeouts_plan(spark, data_root):
+    spark.catalog.clearCache()
     t = Tables(spark, f"{data_root}/sf0.01")
     df = surviving_timeouts(t.xe_records, t.monitored_servers, t.timeout_exceptions)
     plan = _plan(df)
@@ -22,6 +23,7 @@ def test_surviving_timeouts_plan(spark, data_root):
 
 
 def test_report_window_is_pushed_and_top_k_is_partial(spark, data_root):
+    spark.catalog.clearCache()
     df = reports.top_timeouts(spark, f"{data_root}/sf0.01")
     plan = _plan(df)
     assert "GreaterThan(event_time" in plan and "LessThanOrEqual(event_time" in plan
