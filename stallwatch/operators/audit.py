@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.keys import display_name, name_key
 from stallwatch.functions.times import utc_wall
-from stallwatch.operators.common import broadcast_if_small, nearest_rank_percentiles
+from stallwatch.operators.common import broadcast_if_small, nearest_rank_percentiles, scan_extreme
 
 SENTINELS = ("1900-01-01 00:00:00", "1901-01-01 00:00:00")
 
@@ -33,25 +33,30 @@ def late_files(files: DataFrame) -> DataFrame:
     """Files that landed after a newer file (opened later) of the same server.
 
     A newer file g overtakes f when ``f.opened < g.opened`` and ``g.landed <
-    f.landed``.  Since a file opens before it lands, g opened inside f's
-    (opened, landed) span, so candidates are found with an equi-join on the
-    server and the UTC day g opened, against the days that span covers.
-    Work grows with the files opened while a file was in transit, not with
-    all pairs of a server's files.
+    f.landed``.  Lateness and the delay come from one distributed scan: the
+    smallest landing time among files opened later (per server and opening
+    time, so equal opening times never count).  Only late files are then
+    matched against the files opened during their transit (equi-join on the
+    server and the day the other file opened) to count the overtaking files,
+    so the work follows the late files, not all pairs of a server's files.
     """
     f = files.select("file_name", "server_name", "opened_utc", "landed_utc",
                      utc_wall("opened_utc").alias("_o"), utc_wall("landed_utc").alias("_l"))
-    spans = f.select("file_name", "server_name", "_o", "_l",
-                     F.explode(F.sequence(F.to_date("_o"), F.to_date("_l"))).alias("_day"))
-    other = f.select(F.col("file_name").alias("_g_file"), F.col("server_name").alias("_g_server"),
-                     F.col("_o").alias("_g_o"), F.col("_l").alias("_g_l"), F.to_date("_o").alias("_g_day"))
-    pairs = (spans.join(other, (F.col("server_name") == F.col("_g_server")) & (F.col("_day") == F.col("_g_day")))
-             .filter((F.col("_g_o") > F.col("_o")) & (F.col("_g_l") < F.col("_l"))))
-    agg = pairs.groupBy("file_name").agg(F.count(F.lit(1)).alias("overtaken_by"),
-                                         F.min("_g_l").alias("_first_l"))
-    return (f.join(agg, "file_name")
+    per_open = f.groupBy("server_name", "_o").agg(F.min("_l").alias("_first_l"))
+    later = scan_extreme(per_open, ["server_name"], ["_o"], F.col("_first_l"), "_later_l",
+                         kind="min", following=True).select("server_name", "_o", "_later_l")
+    late = (f.join(later, ["server_name", "_o"])
+            .filter(F.col("_later_l") < F.col("_l")))
+    spans = late.select("file_name", "server_name", "_o", "_l",
+                        F.explode(F.sequence(F.to_date("_o"), F.to_date("_l"))).alias("_day"))
+    other = f.select(F.col("server_name").alias("_g_server"), F.col("_o").alias("_g_o"),
+                     F.col("_l").alias("_g_l"), F.to_date("_o").alias("_g_day"))
+    counts = (spans.join(other, (F.col("server_name") == F.col("_g_server")) & (F.col("_day") == F.col("_g_day")))
+              .filter((F.col("_g_o") > F.col("_o")) & (F.col("_g_l") < F.col("_l")))
+              .groupBy("file_name").agg(F.count(F.lit(1)).alias("overtaken_by")))
+    return (late.join(counts, "file_name")
             .select("file_name", "server_name", "opened_utc", "landed_utc", "overtaken_by",
-                    (F.timestamp_diff("MICROSECOND", F.col("_first_l"), F.col("_l")) / 1_000_000)
+                    (F.timestamp_diff("MICROSECOND", F.col("_later_l"), F.col("_l")) / 1_000_000)
                     .cast("bigint").alias("delay_s")))
 
 
@@ -111,15 +116,19 @@ def unknown_servers(sources: dict[str, DataFrame], servers: DataFrame) -> DataFr
 def capture_gaps(files: DataFrame, min_gap_hours: float = 24) -> DataFrame:
     """Gaps of more than ``min_gap_hours`` between consecutive files of a server.
 
-    The window runs over one server's file list, which holds one row per
-    exported file, a small table next to the events.
+    Files are ordered by opening time (then name); the previous file's end
+    (close time, or opening time while open) comes from a distributed scan,
+    so a server with very many files is not ordered by a single task.
     """
-    w = Window.partitionBy("server_name").orderBy("opened_utc", "file_name")
-    prev_end = F.lag(F.coalesce(F.col("closed_utc"), F.col("opened_utc"))).over(w)
-    g = files.select("server_name", "opened_utc", prev_end.alias("gap_start"))
+    end = F.coalesce(F.col("closed_utc"), F.col("opened_utc"))
+    f = files.select("server_name", "file_name", "opened_utc", "closed_utc")
+    prev = scan_extreme(f, ["server_name"], ["opened_utc", "file_name"],
+                        F.struct(F.col("opened_utc"), F.col("file_name"), end.alias("end")), "_prev")
+    g = prev.select("server_name", "opened_utc", F.col("_prev.end").alias("gap_start"))
     hours = F.timestamp_diff("MICROSECOND", utc_wall("gap_start"), utc_wall("opened_utc")) / 3.6e9
     return (g.filter(F.col("gap_start").isNotNull())
-            .select("server_name", "gap_start", F.col("opened_utc").alias("gap_end"), hours.cast("double").alias("gap_hours"))
+            .select("server_name", "gap_start", F.col("opened_utc").alias("gap_end"),
+                    hours.cast("double").alias("gap_hours"))
             .filter(F.col("gap_hours") > min_gap_hours))
 
 

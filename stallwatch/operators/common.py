@@ -147,3 +147,37 @@ def min_label_components(edges: DataFrame, node_cols: list[str], hub_cols: list[
         if changed == 0:
             break
     return labels
+
+
+def scan_extreme(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
+                 kind: str = "max", following: bool = False) -> DataFrame:
+    """For each row, the max (or min) of ``value`` over the other rows of its key before it in ``order``.
+
+    With ``following=True`` the rows after it are used instead.  The rows are
+    range-partitioned on (keys, order) across all tasks; each task scans its
+    own rows with a window over (task, key), and a small table of per-task
+    extremes carries the result across task boundaries.  A key with a third of
+    all rows is therefore scanned by many tasks, never by one.  ``order``
+    must be a total order within a key.  NULL when no such row exists.
+    """
+    from stallwatch.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    agg = F.max if kind == "max" else F.min
+    pick = F.greatest if kind == "max" else F.least
+    sort = [F.col(c).desc() if following else F.col(c).asc() for c in order]
+    key_cols = [F.col(k) for k in keys]
+    ranged = (df.withColumn("_v", value).repartitionByRange(*key_cols, *sort)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    local = Window.partitionBy("_pid", *keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_local", agg("_v").over(local))
+    skeys = [f"_s_{i}" for i in range(len(keys))]
+    parts = ranged.groupBy(F.col("_pid").alias("_s_pid"), *[F.col(k).alias(s) for k, s in zip(keys, skeys)]) \
+        .agg(agg("_v").alias("_part"))
+    # Tasks hold consecutive ranges in scan order, so earlier tasks hold earlier rows.
+    before = Window.partitionBy(*skeys).orderBy("_s_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_carry", agg("_part").over(before))
+    joined = scanned.join(parts, [F.col("_pid") == F.col("_s_pid")]
+                          + [F.col(k).eqNullSafe(F.col(s)) for k, s in zip(keys, skeys)])
+    result = F.coalesce(pick(F.col("_local"), F.col("_carry")), F.col("_local"), F.col("_carry"))
+    return joined.select(*df.columns, result.alias(name))

@@ -57,3 +57,21 @@ def test_components_match_breadth_first_search(spark):
                     seen.add(m)
                     todo.append(m)
         assert got[start] == min(seen)
+
+
+def test_scan_extreme_matches_brute_force(spark):
+    from stallwatch.operators.common import scan_extreme
+
+    rnd = random.Random(7)
+    # One hot key holds most rows, so it spans several range partitions.
+    rows = [(rnd.choice(["hot"] * 8 + ["a", "b"]), i, rnd.randint(0, 1000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").repartition(6)
+    before = {(r["k"], r["o"]): r["m"] for r in
+              scan_extreme(df, ["k"], ["o"], F.col("v"), "m", kind="max").collect()}
+    after = {(r["k"], r["o"]): r["m"] for r in
+             scan_extreme(df, ["k"], ["o"], F.col("v"), "m", kind="min", following=True).collect()}
+    for k, o, _ in rows:
+        prev = [v for kk, oo, v in rows if kk == k and oo < o]
+        nxt = [v for kk, oo, v in rows if kk == k and oo > o]
+        assert before[(k, o)] == (max(prev) if prev else None)
+        assert after[(k, o)] == (min(nxt) if nxt else None)
