@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.jobs.capture import (PARSE_EVENTS_SQL, QUARANTINE_BAD_RECORDS_SQL, SUPPRESS_EXCEPTIONS_SQL,
-                                     TIMEOUT_EVENTS_SQL)
+                                     TIMEOUT_EVENTS_SQL, TO_LOCAL_TIME_ZONE_SQL)
 from stallwatch.jobs.params import MIN_GAP_HOURS
 from stallwatch.operators import audit as au
 from stallwatch.operators.parsing import parse_events as _parse_events
@@ -62,6 +62,26 @@ def fleet_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
                              out.quarantine, out.timeouts, out.surviving)
 
 
+def offset_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: timeouts whose fixed-offset local time disagrees with the zone rules."""
+    from stallwatch.operators.timeouts import to_local_time_zone
+    from stallwatch.plans.capture import timeouts_from_records
+
+    t = Tables(spark, tables_dir)
+    zone_times = to_local_time_zone(timeouts_from_records(t.xe_records, t.monitored_servers), t.monitored_servers)
+    return au.offset_zone_mismatch(zone_times)
+
+
+def exporter_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exporter version: incomplete, late and unparseable transfers."""
+    from stallwatch.operators.parsing import quarantine_bad_records
+
+    t = Tables(spark, tables_dir)
+    return au.exporter_quality(t.export_files, au.file_completeness(t.export_files, t.xe_records),
+                               au.late_files(t.export_files),
+                               quarantine_bad_records(spread_for_parsing(t.xe_records)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -157,3 +177,23 @@ SELECT m.server_name, m.environment, m.active,
   top.top_object
 FROM monitored_servers m LEFT JOIN top ON top.server_name = m.server_name
 """
+
+OFFSET_ZONE_MISMATCH_SQL = f"""
+WITH z AS ({TO_LOCAL_TIME_ZONE_SQL}),
+d AS (SELECT server_name, datediff('minute', offset_time, zone_time) AS shift FROM z)
+SELECT server_name, count(*) AS n_timeouts, count(*) FILTER (WHERE shift <> 0) AS mismatched,
+  min(shift) AS min_shift_minutes, max(shift) AS max_shift_minutes FROM d GROUP BY 1
+"""
+
+EXPORTER_QUALITY_SQL = f"""
+WITH c AS ({FILE_COMPLETENESS_SQL}), l AS ({LATE_FILES_SQL}), q AS ({QUARANTINE_BAD_RECORDS_SQL})
+SELECT e.exporter_version, count(*) AS files,
+  count(*) FILTER (WHERE c.status = 'short') AS short_files,
+  count(*) FILTER (WHERE c.status = 'extra') AS extra_files,
+  count(*) FILTER (WHERE c.status = 'absent') AS absent_files,
+  count(l.file_name) AS late_files,
+  coalesce((SELECT count(*) FROM q JOIN export_files e2 ON e2.file_name = q.file_name
+            WHERE e2.exporter_version IS NOT DISTINCT FROM e.exporter_version), 0) AS quarantined_records
+FROM export_files e LEFT JOIN c ON c.file_name = e.file_name LEFT JOIN l ON l.file_name = e.file_name
+GROUP BY e.exporter_version
+"""

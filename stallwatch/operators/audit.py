@@ -162,3 +162,37 @@ def fleet_overview(servers: DataFrame, files: DataFrame, records: DataFrame, qua
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("files", "records", "quarantined", "timeouts", "surviving")],
                       "top_object")
+
+
+def offset_zone_mismatch(zone_times: DataFrame) -> DataFrame:
+    """Per server: timeouts whose fixed-offset local time differs from the zone-rule local time.
+
+    Input is the output of ``to_local_time_zone``.  A server with mismatches
+    either has a wrong configured offset or crosses daylight-saving changes;
+    both shift its hour-of-day reports and scheduled report periods.
+    """
+    diff = F.timestamp_diff("MINUTE", F.col("offset_time"), F.col("zone_time"))
+    return (zone_times.groupBy("server_name")
+            .agg(F.count(F.lit(1)).alias("n_timeouts"),
+                 F.count(F.when(diff != 0, 1)).alias("mismatched"),
+                 F.min(diff).alias("min_shift_minutes"), F.max(diff).alias("max_shift_minutes")))
+
+
+def exporter_quality(files: DataFrame, completeness: DataFrame, late: DataFrame,
+                     quarantined: DataFrame) -> DataFrame:
+    """Per exporter version: files, short/extra/absent transfers, late files and rejected records."""
+    f = files.select("file_name", "exporter_version")
+    status = completeness.select("file_name", "status")
+    per_file = (f.join(status, "file_name", "left")
+                .join(late.select("file_name", F.lit(True).alias("_late")), "file_name", "left"))
+    rejected = (quarantined.join(f, "file_name").groupBy("exporter_version")
+                .agg(F.count(F.lit(1)).alias("quarantined_records")))
+    return (per_file.groupBy("exporter_version")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count(F.when(F.col("status") == "short", 1)).alias("short_files"),
+                 F.count(F.when(F.col("status") == "extra", 1)).alias("extra_files"),
+                 F.count(F.when(F.col("status") == "absent", 1)).alias("absent_files"),
+                 F.count(F.col("_late")).alias("late_files"))
+            .join(rejected, "exporter_version", "left")
+            .select("exporter_version", "files", "short_files", "extra_files", "absent_files", "late_files",
+                    F.coalesce("quarantined_records", F.lit(0)).cast("bigint").alias("quarantined_records")))
