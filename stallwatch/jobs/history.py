@@ -214,10 +214,12 @@ def window_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
         "server_name", "event_time", F.to_date("event_time").alias("_day"))
     daily = h.groupBy("server_name", "_day").agg(F.count(F.lit(1)).alias("_n"))
     req = requests.select("request_id", "server_name", "window_start", "window_end")
-    day_start = F.col("_day").cast("timestamp_ntz")
-    full = (req.join(daily, "server_name")
-            .filter((day_start > F.col("window_start"))
-                    & (F.timestamp_add("DAY", F.lit(1), day_start) <= F.col("window_end")))
+    # Days strictly between the first and last day of the window are whole days.
+    first, last = F.to_date("window_start"), F.to_date("window_end")
+    whole_days = F.when(F.datediff(last, first) >= 2, F.sequence(F.date_add(first, 1), F.date_sub(last, 1))) \
+        .otherwise(F.array().cast("array<date>"))
+    full = (req.select("request_id", "server_name", F.explode(whole_days).alias("_day"))
+            .join(daily, ["server_name", "_day"])
             .groupBy("request_id").agg(F.sum("_n").alias("_full")))
     edges = req.select("request_id", "server_name", "window_start", "window_end",
                        F.explode(F.array_distinct(F.array(F.to_date("window_start"), F.to_date("window_end"))))
@@ -249,11 +251,12 @@ def process_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_request_outbox(spark: SparkSession, requests: DataFrame, history: DataFrame) -> None:
     """Render and write one message per alerting request with recipients."""
-    alerting = requests.filter(F.col("alert") & F.col("recipients").isNotNull())
+    alerting = materialize(requests.filter(F.col("alert") & F.col("recipients").isNotNull()))
     days = alerting.select("request_id", "server_name", "window_start", "window_end",
                            F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("_day"))
-    rows = (days.join(history.withColumn("_day", F.to_date("event_time")), ["server_name", "_day"])
-            .filter((F.col("event_time") > F.col("window_start")) & (F.col("event_time") <= F.col("window_end"))))
+    rows = materialize(days.join(history.withColumn("_day", F.to_date("event_time")), ["server_name", "_day"])
+                       .filter((F.col("event_time") > F.col("window_start"))
+                               & (F.col("event_time") <= F.col("window_end"))))
     keys = alerting.select("request_id", "threshold", "window_start", "window_end")
     rows = rows.drop("threshold", "window_start", "window_end")
     reports = build_reports(rows, keys, alerting.select("request_id", "mail_profile", "recipients"),
