@@ -102,14 +102,23 @@ def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple =
     """
     extra = (["event_data"] if keep_payload else []) + list(carry)
     base = ["server_name", "file_name", "file_offset", "event_name", *extra]
-    # Generators keep one evaluation per row: a later filter on a parsed field
-    # cannot be pushed below them and so cannot re-run the parser or lookups.
+    # A generator keeps one from_xml evaluation per row: a later filter on a
+    # parsed field cannot be pushed below it and re-run the parser.
     parsed = records.select(*base, F.inline(F.array(F.struct(_payload(F.col("event_data")).alias("p")))))
+    return typed_fields(parsed, base, extra)
+
+
+def typed_fields(parsed: DataFrame, base: list[str], extra: list[str] = ()) -> DataFrame:
+    """Typed columns and ``reject_reason`` from a payload struct column ``p``.
+
+    Shared by record parsing (``from_xml``) and by the XML file reader.
+    """
     p = F.col("p")
     raw = [(p["_corrupt_record"].isNotNull() | p.isNull()).alias("bad_xml"),
            p["_timestamp"].alias("ts_text")]
     raw += [_first_entry(p, kind, name).alias(col) for col, kind, name, _ in NUMERIC_FIELDS]
     raw += [_first_entry(p, kind, name, field).alias(col) for col, kind, name, field in TEXT_FIELDS]
+    # A second generator keeps each entry lookup evaluated once per row.
     fields = parsed.select(*base, F.inline(F.array(F.struct(*raw))))
 
     numbers_ok = F.lit(True)

@@ -74,6 +74,16 @@ def render_rows(rows: DataFrame, order_col: str, cells: list[str],
     return folded.select(*by, F.array_join(F.transform("_rows", lambda r: r["h"]), "").alias("_body"))
 
 
+def render_table(rows: DataFrame, order_col: str, cells: list[str], caption: Column, headers: list[str],
+                 by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """One complete escaped HTML table (column ``html``) per report key, rows in ``order_col`` order."""
+    by = list(by)
+    body = render_rows(rows, order_col, cells, by)
+    return body.select(*by, F.concat(F.lit('<table border="1"><caption>'), html_escape(caption),
+                                     F.lit("</caption>"), F.lit(_header_html(headers)), F.col("_body"),
+                                     F.lit("</table>")).alias("html"))
+
+
 def render_report_html(summary_text: DataFrame, timeline_text: DataFrame, alerts: DataFrame,
                        start: Column, end: Column, n: int = 10,
                        by: Sequence[str] = DEFAULT_BY) -> DataFrame:
@@ -107,6 +117,12 @@ def render_report_html(summary_text: DataFrame, timeline_text: DataFrame, alerts
     return r.select(*by, "total_timeouts", "threshold", "alert", body.alias("body"), *extra)
 
 
+def compose_report(summary_text: DataFrame, timeline_text: DataFrame, alerts: DataFrame,
+                   start: Column, end: Column, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Both tables with the total and threshold in one body per report (see render_report_html)."""
+    return render_report_html(summary_text, timeline_text, alerts, start, end, n, by)
+
+
 def build_outbox(reports: DataFrame, settings: DataFrame, run_date: Column,
                  by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """One message per alerting report whose recipients are set (instead of sending mail).

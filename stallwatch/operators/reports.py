@@ -26,17 +26,25 @@ def window_predicate(start, end, col: str = "event_time") -> F.Column:
     return (F.col(col) > ntz(start)) & (F.col(col) <= ntz(end))
 
 
-def filter_window(df: DataFrame, start, end, col: str = "event_time",
+def filter_window(df: DataFrame, start=None, end=None, now=None, col: str = "event_time",
                   prune_dates: bool = False) -> DataFrame:
     """Keep rows in the half-open window (start, end].
 
+    A missing ``end`` means ``now`` and a missing ``start`` means ``now`` minus
+    one day (each defaults on its own); ``now`` must be given when either is
+    missing, so results never depend on the wall clock.
+
     The time bounds reach the Parquet scan, where min/max statistics skip row
     groups.  With ``prune_dates`` the matching ``event_date`` bounds are added
     too, so a table partitioned by ``event_date`` skips whole partitions; use
     it only for tables whose ``event_date`` is derived from ``event_time`` (as
     this library writes them), since stored rows from elsewhere may disagree.
     """
-    start_c, end_c = ntz(start), ntz(end)
+    if start is None or end is None:
+        if now is None:
+            raise ValueError("filter_window needs `now` when start or end is missing")
+    end_c = ntz(end) if end is not None else ntz(now)
+    start_c = ntz(start) if start is not None else F.timestamp_add("DAY", F.lit(-1), ntz(now))
     cond = (F.col(col) > start_c) & (F.col(col) <= end_c)
     if prune_dates:
         cond = cond & (F.col("event_date") >= F.to_date(start_c)) & (F.col("event_date") <= F.to_date(end_c))
@@ -79,6 +87,13 @@ def _summary_order() -> list:
             F.col("query_type").asc_nulls_last(), F.col("result").asc_nulls_last()]
 
 
+def rank_by_count(groups: DataFrame, by: Sequence[str] = DEFAULT_BY, name: str = "pos") -> DataFrame:
+    """Number summary groups from 1 by descending count; ties by name, type, result (NULLs last)."""
+    from stallwatch.operators.common import rank_within
+
+    return rank_within(groups, list(by), _summary_order(), name)
+
+
 def top_timeouts(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """The ``n`` statement groups with most timeouts per report, with position ``pos``."""
     by = list(by)
@@ -133,20 +148,39 @@ def tag_top_objects(events: DataFrame, top: DataFrame, by: Sequence[str] = DEFAU
     return events.withColumn("_okey", name_key("object_name")).join(t, [*by, "_okey"], "inner")
 
 
-def hourly_timeline(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
-    """Hour-of-day by legend position matrix: 24 rows per report, NULL for no timeouts.
+def hourly_counts(tagged: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Rows per report, legend position and two-digit hour of day (all days fold together)."""
+    by = list(by)
+    return (tagged.withColumn("hour", F.date_format("event_time", "HH"))
+            .groupBy(*by, "pos", "hour").agg(F.count(F.lit(1)).alias("n")))
+
+
+def pivot_positions(hourly: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """One row per report and hour with ``pos1``..``posn`` counts (NULL when zero or unused).
 
-    Counts are pivoted with conditional aggregation over the fixed positions
-    1..n (no pivot-value discovery job), then the hour spine fills empty hours.
+    Conditional aggregation over the fixed positions: every column exists
+    even when unused, and no pivot-value discovery job runs.
     """
     by = list(by)
+    cells = hourly.groupBy(*by, "hour").agg(
+        *[F.sum(F.when(F.col("pos") == i, F.col("n"))).alias(f"pos{i}") for i in range(1, n + 1)])
+    return cells.select(*by, "hour", *[F.when(F.col(f"pos{i}") > 0, F.col(f"pos{i}")).alias(f"pos{i}")
+                                       for i in range(1, n + 1)])
+
+
+def fill_hours(matrix: DataFrame, reports: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """All 24 hours for every report key in ``reports``; hours without counts stay NULL."""
+    by = list(by)
+    filled = hour_spine(reports, by).join(matrix, [*by, "hour"], "left")
+    return filled.select(*by, "hour", *[f"pos{i}" for i in range(1, n + 1)])
+
+
+def hourly_timeline(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Hour-of-day by legend position matrix: 24 rows per report, NULL for no timeouts."""
+    by = list(by)
     top = top_objects(events, n, by, keep_key=True)
-    tagged = tag_top_objects(events, top, by).withColumn("hour", F.date_format("event_time", "HH"))
-    cells = tagged.groupBy(*by, "hour").agg(
-        *[F.count(F.when(F.col("pos") == i, 1)).alias(f"pos{i}") for i in range(1, n + 1)])
-    filled = hour_spine(events, by).join(cells, [*by, "hour"], "left")
-    return filled.select(*by, "hour", *[F.when(F.col(f"pos{i}") > 0, F.col(f"pos{i}")).alias(f"pos{i}")
-                                        for i in range(1, n + 1)])
+    matrix = pivot_positions(hourly_counts(tag_top_objects(events, top, by), by), n, by)
+    return fill_hours(matrix, events, n, by)
 
 
 def evaluate_alert(totals: DataFrame, thresholds: DataFrame | None = None,

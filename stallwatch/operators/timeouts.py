@@ -55,12 +55,18 @@ def with_server_offsets(events: DataFrame, servers: DataFrame) -> DataFrame:
     return events.join(broadcast_if_small(inv), "server_name", "left")
 
 
-def to_local_time(events: DataFrame, offset_minutes=None) -> DataFrame:
-    """``event_time`` = ``event_utc`` plus a fixed offset (minutes) and its date.
+def to_local_time(events: DataFrame, offset_minutes=None, tz=None) -> DataFrame:
+    """``event_time`` = ``event_utc`` moved to local time, and its date.
 
-    ``offset_minutes`` may be an int or a column; by default the
+    With ``tz`` (a zone name or a column of zone names) the zone's rules at
+    each instant apply, daylight saving included.  Otherwise a fixed offset in
+    minutes: ``offset_minutes`` as an int or a column, by default the
     ``utc_offset_minutes`` column, with NULL meaning 0.
     """
+    if tz is not None:
+        zone = F.lit(tz) if isinstance(tz, str) else tz
+        local = F.convert_timezone(F.lit("UTC"), zone, F.col("event_utc"))
+        return events.withColumn("event_time", local).withColumn("event_date", F.to_date("event_time"))
     if offset_minutes is None:
         offset = F.coalesce(F.col("utc_offset_minutes"), F.lit(0))
     elif isinstance(offset_minutes, int):

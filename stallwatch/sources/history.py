@@ -8,9 +8,15 @@ from stallwatch.operators.reports import filter_window
 from stallwatch.schemas import HISTORY, HISTORY_COLUMNS
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The whole history table (a Parquet folder partitioned by event_date, or one file)."""
-    return spark.read.schema(HISTORY).parquet(path)
+def read_history(spark: SparkSession, path: str, start=None, end=None, prune_dates: bool = False) -> DataFrame:
+    """The history table (a Parquet folder partitioned by event_date, or one file).
+
+    With ``start`` and ``end`` only rows with ``start < event_time <= end``.
+    """
+    df = spark.read.schema(HISTORY).parquet(path)
+    if start is not None and end is not None:
+        df = filter_window(df, start, end, prune_dates=prune_dates)
+    return df
 
 
 def read_history_window(spark: SparkSession, path: str, start, end, prune_dates: bool = False) -> DataFrame:
@@ -20,7 +26,7 @@ def read_history_window(spark: SparkSession, path: str, start, end, prune_dates:
     written by this library (``event_date`` derived from ``event_time``), pass
     ``prune_dates=True`` so the date bounds also prune ``event_date`` partitions.
     """
-    return filter_window(read_history(spark, path), start, end, prune_dates=prune_dates)
+    return read_history(spark, path, start, end, prune_dates)
 
 
 def append_history(rows: DataFrame, path: str) -> None:
