@@ -12,6 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stallwatch.operators import render as ren
+from stallwatch.operators.common import materialize
 from stallwatch.operators import reports as rep
 
 
@@ -42,10 +43,12 @@ def build_reports(window_rows: DataFrame, report_keys: DataFrame, settings: Data
     and recipients per report key.
     """
     by = list(by)
-    top = rep.top_timeouts(window_rows, n, by)
-    timeline = rep.hourly_timeline(window_rows, n, by)
+    # Each table feeds several outputs; they hold at most 10 or 24 rows per
+    # report, so storing them once is cheap and avoids recomputing the window.
+    top = materialize(rep.top_timeouts(window_rows, n, by))
+    timeline = materialize(rep.hourly_timeline(window_rows, n, by))
     totals = report_keys.select(*by).join(rep.count_timeouts(window_rows, by), by, "left")
-    alerts = rep.evaluate_alert(totals, report_keys.select(*by, "threshold"), by=by)
+    alerts = materialize(rep.evaluate_alert(totals, report_keys.select(*by, "threshold"), by=by))
     # Window bounds may be columns of ``report_keys`` (one window per report).
     framed = alerts.join(report_keys.drop("threshold"), by, "left")
     html = ren.render_report_html(ren.format_summary(top, by), ren.format_timeline(timeline, n, by),
