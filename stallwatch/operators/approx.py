@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from stallwatch.functions.keys import display_name, name_key
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Theta sketches with 2^14 nominal entries: exact below 16,384 distinct values
 # and about 0.8% relative standard error above.
 THETA_LG_NOM_ENTRIES = 14

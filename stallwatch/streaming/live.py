@@ -10,15 +10,21 @@ replayed), whose newest version per key is the current answer.
 
 from __future__ import annotations
 
+import sys
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stallwatch.functions.calendar import next_report_time
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _write_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
