@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import iso_weekday
 from stallwatch.functions.keys import display_name, name_key
-from stallwatch.operators.common import global_row_number, materialize, nearest_rank_percentiles, top_n_within
+from stallwatch.operators.common import (aggregate_named, global_row_number, materialize,
+                                        nearest_rank_percentiles, top_n_within)
 
 
 def _okey(df: DataFrame) -> DataFrame:
@@ -67,9 +68,10 @@ def weekday_hour_heatmap(events: DataFrame) -> DataFrame:
 
 def week_over_week_change(events: DataFrame) -> DataFrame:
     """Per server, object key and week (from Monday): count, previous week's count, change."""
-    weekly = (_okey(events).withColumn("week_start", F.to_date(F.date_trunc("week", "event_time")))
-              .groupBy("server_name", "_okey", "week_start")
-              .agg(display_name("object_name").alias("object_name"), F.count(F.lit(1)).alias("n_timeouts")))
+    weekly = aggregate_named(
+        _okey(events).withColumn("week_start", F.to_date(F.date_trunc("week", "event_time"))),
+        ["server_name", "_okey", "week_start"], {"object_name": "object_name"},
+        [F.count(F.lit(1)).alias("n_timeouts")], {"n_timeouts": "sum"})
     prev = weekly.select(F.col("server_name").alias("_p_server"), F.col("_okey").alias("_p_okey"),
                          F.date_add("week_start", 7).alias("_p_week"), F.col("n_timeouts").alias("prev_n"))
     joined = weekly.join(prev, [F.col("server_name") == F.col("_p_server"),
@@ -82,10 +84,10 @@ def week_over_week_change(events: DataFrame) -> DataFrame:
 
 def new_offenders(events: DataFrame, history: DataFrame) -> DataFrame:
     """Object keys timing out in new data that the server's history never stored."""
-    new = (_okey(events).filter(F.col("_okey").isNotNull())
-           .groupBy("server_name", "_okey")
-           .agg(display_name("object_name").alias("object_name"),
-                F.count(F.lit(1)).alias("n_timeouts"), F.min("event_time").alias("first_seen")))
+    new = aggregate_named(_okey(events).filter(F.col("_okey").isNotNull()), ["server_name", "_okey"],
+                          {"object_name": "object_name"},
+                          [F.count(F.lit(1)).alias("n_timeouts"), F.min("event_time").alias("first_seen")],
+                          {"n_timeouts": "sum", "first_seen": "min"})
     known = _okey(history).filter(F.col("_okey").isNotNull()).select("server_name", "_okey").distinct()
     return (new.join(known, ["server_name", "_okey"], "left_anti")
             .select("server_name", "object_name", "n_timeouts", "first_seen"))
@@ -93,10 +95,10 @@ def new_offenders(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def resolved_offenders(events: DataFrame, history: DataFrame) -> DataFrame:
     """Object keys in a server's history that no longer appear in its new data."""
-    stored = (_okey(history).filter(F.col("_okey").isNotNull())
-              .groupBy("server_name", "_okey")
-              .agg(display_name("object_name").alias("object_name"),
-                   F.count(F.lit(1)).alias("stored_timeouts"), F.max("event_time").alias("last_seen")))
+    stored = aggregate_named(_okey(history).filter(F.col("_okey").isNotNull()), ["server_name", "_okey"],
+                             {"object_name": "object_name"},
+                             [F.count(F.lit(1)).alias("stored_timeouts"), F.max("event_time").alias("last_seen")],
+                             {"stored_timeouts": "sum", "last_seen": "max"})
     seen = _okey(events).filter(F.col("_okey").isNotNull()).select("server_name", "_okey").distinct()
     return (stored.join(seen, ["server_name", "_okey"], "left_anti")
             .select("server_name", "object_name", "stored_timeouts", "last_seen"))
@@ -117,9 +119,9 @@ def cpu_share_by_object(events: DataFrame) -> DataFrame:
     The rank uses the distributed row numbering, so a server with very many
     objects is not sorted by a single task.
     """
-    per_obj = (_okey(events).groupBy("server_name", "_okey")
-               .agg(display_name("object_name").alias("object_name"),
-                    F.coalesce(F.sum("cpu_time"), F.lit(0)).alias("sum_cpu")))
+    per_obj = aggregate_named(_okey(events), ["server_name", "_okey"], {"object_name": "object_name"},
+                              [F.sum("cpu_time").alias("sum_cpu")], {"sum_cpu": "sum"}) \
+        .withColumn("sum_cpu", F.coalesce(F.col("sum_cpu"), F.lit(0)))
     ranked = global_row_number(per_obj, [F.col("sum_cpu").desc(), F.col("object_name").asc_nulls_last()],
                                ["server_name"], "rank")
     totals = ranked.groupBy(F.col("server_name").alias("_t_server")).agg(F.sum("sum_cpu").alias("_total"))
@@ -131,9 +133,8 @@ def cpu_share_by_object(events: DataFrame) -> DataFrame:
 
 def cross_server_objects(events: DataFrame, min_servers: int = 5) -> DataFrame:
     """Object keys timing out on at least ``min_servers`` servers, with the busiest server."""
-    per = (_okey(events).filter(F.col("_okey").isNotNull())
-           .groupBy("_okey", "server_name")
-           .agg(display_name("object_name").alias("_name"), F.count(F.lit(1)).alias("_n")))
+    per = aggregate_named(_okey(events).filter(F.col("_okey").isNotNull()), ["_okey", "server_name"],
+                          {"_name": "object_name"}, [F.count(F.lit(1)).alias("_n")], {"_n": "sum"})
     return (per.groupBy("_okey")
             .agg(F.min("_name").alias("object_name"), F.count(F.lit(1)).alias("servers"),
                  F.sum("_n").alias("n_timeouts"),
@@ -199,10 +200,9 @@ def executesql_inner_statements(events: DataFrame) -> DataFrame:
 def top_timeouts_per_database(events: DataFrame, n: int = 5) -> DataFrame:
     """Per server and database key, the ``n`` object keys with most named timeouts."""
     e = _okey(events).withColumn("_dkey", name_key("database_name"))
-    g = (e.groupBy("server_name", "_dkey", "_okey")
-         .agg(display_name("database_name").alias("database_name"),
-              display_name("object_name").alias("object_name"),
-              F.count("object_name").alias("n_timeouts")))
+    g = aggregate_named(e, ["server_name", "_dkey", "_okey"],
+                        {"database_name": "database_name", "object_name": "object_name"},
+                        [F.count("object_name").alias("n_timeouts")], {"n_timeouts": "sum"})
     ranked = top_n_within(g, ["server_name", "_dkey"],
                           [F.col("n_timeouts").desc(), F.col("object_name").asc_nulls_last()], n)
     return ranked.select("server_name", "database_name", "pos", "object_name", "n_timeouts")
@@ -229,9 +229,10 @@ def timeout_duration_bands(events: DataFrame) -> DataFrame:
 def cpu_to_duration_ratio(events: DataFrame) -> DataFrame:
     """Per server and object key: CPU share of the time spent in timed-out requests."""
     e = _okey(events).filter(F.col("cpu_time").isNotNull() & F.col("duration").isNotNull())
-    g = (e.groupBy("server_name", "_okey")
-         .agg(display_name("object_name").alias("object_name"), F.count(F.lit(1)).alias("n"),
-              F.sum("cpu_time").alias("sum_cpu"), F.sum("duration").alias("sum_duration")))
+    g = aggregate_named(e, ["server_name", "_okey"], {"object_name": "object_name"},
+                        [F.count(F.lit(1)).alias("n"), F.sum("cpu_time").alias("sum_cpu"),
+                         F.sum("duration").alias("sum_duration")],
+                        {"n": "sum", "sum_cpu": "sum", "sum_duration": "sum"})
     return g.select("server_name", "object_name", "n", "sum_cpu", "sum_duration",
                     F.when(F.col("sum_duration") != 0, F.col("sum_cpu") / F.col("sum_duration"))
                     .cast("double").alias("ratio"))

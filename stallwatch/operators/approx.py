@@ -99,9 +99,8 @@ def approx_heavy_hitters(events: DataFrame, min_share: float = 0.01, k: int = HE
     merged = (summaries.groupBy("_key")
               .agg(F.sum("_count").alias("est_count"), F.min("_name").alias("object_name"),
                    F.sum("_rows").alias("_rows")))
-    total = merged.filter(F.col("_key").isNull()).select(F.col("_rows").alias("_total"), F.lit(1).alias("_one"))
+    total = merged.filter(F.col("_key").isNull()).agg(F.sum("_rows")).scalar()
     cut = min_share - 1.0 / (k + 1)
-    return (merged.filter(F.col("_key").isNotNull()).withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .filter(F.col("est_count") >= F.col("_total") * F.lit(cut))
+    return (merged.filter(F.col("_key").isNotNull())
+            .filter(F.col("est_count") >= total * F.lit(cut))
             .select("object_name", F.col("est_count").cast("bigint")))

@@ -181,3 +181,21 @@ def scan_extreme(df: DataFrame, keys: list[str], order: list[str], value: Column
                           + [F.col(k).eqNullSafe(F.col(s)) for k, s in zip(keys, skeys)])
     result = F.coalesce(pick(F.col("_local"), F.col("_carry")), F.col("_local"), F.col("_carry"))
     return joined.select(*df.columns, result.alias(name))
+
+
+def aggregate_named(df: DataFrame, keys: list[str], names: dict[str, str], partial: list[Column],
+                    merge: dict[str, str]) -> DataFrame:
+    """Group by ``keys`` and show each name column's smallest spelling, without sorting all rows.
+
+    ``names`` maps output column to source column.  The heavy pass groups by
+    the keys and the original spellings with hash aggregation (``partial``,
+    aliased aggregates); the light pass merges those few rows per group with
+    ``merge`` (alias to 'sum', 'min' or 'max') and takes the smallest
+    spelling, the only string aggregate, over the reduced rows.
+    """
+    spell = [F.col(src).alias(f"_sp_{out}") for out, src in names.items()]
+    level1 = df.groupBy(*keys, *spell).agg(*partial)
+    fns = {"sum": F.sum, "min": F.min, "max": F.max}
+    return level1.groupBy(*keys).agg(
+        *[F.min(f"_sp_{out}").alias(out) for out in names],
+        *[fns[how](c).alias(c) for c, how in merge.items()])

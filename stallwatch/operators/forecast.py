@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import iso_weekday
+from stallwatch.operators.common import materialize
 
 LOOKBACK_DAYS = 28
 HORIZON_DAYS = 7
@@ -18,10 +19,9 @@ def daily_counts(rows: DataFrame) -> DataFrame:
     """
     daily = rows.filter(F.col("event_date").isNotNull()).groupBy("server_name", "event_date") \
         .agg(F.count(F.lit(1)).alias("n"))
-    last = daily.agg(F.max("event_date").alias("_last")).withColumn("_one", F.lit(1))
-    first = daily.groupBy("server_name").agg(F.min("event_date").alias("_first")).withColumn("_one", F.lit(1))
-    grid = (first.join(F.broadcast(last), "_one")
-            .select("server_name", F.explode(F.sequence("_first", "_last")).alias("event_date")))
+    last = daily.agg(F.max("event_date")).scalar()
+    first = daily.groupBy("server_name").agg(F.min("event_date").alias("_first"))
+    grid = first.select("server_name", F.explode(F.sequence(F.col("_first"), last)).alias("event_date"))
     return grid.join(daily, ["server_name", "event_date"], "left").fillna(0, ["n"])
 
 
@@ -32,7 +32,7 @@ def timeout_forecast(rows: DataFrame, lookback: int = LOOKBACK_DAYS, horizon: in
     with built-in regression aggregates) and scales each forecast day by its
     weekday's share of the recent mean.  Forecasts are never negative.
     """
-    d = daily_counts(rows).withColumn("_x", F.unix_date("event_date").cast("double"))
+    d = materialize(daily_counts(rows).withColumn("_x", F.unix_date("event_date").cast("double")))
     last = d.groupBy("server_name").agg(F.max("event_date").alias("_last"))
     recent = d.join(last, "server_name").filter(F.col("event_date") > F.date_sub("_last", lookback))
     fit = (recent.groupBy("server_name")

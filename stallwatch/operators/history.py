@@ -83,12 +83,10 @@ def incremental_batch(surviving: DataFrame, files: DataFrame, history: DataFrame
 
 def with_continued_ids(rows: DataFrame, history: DataFrame, order: list[str] | None = None) -> DataFrame:
     """``rows`` with ids continuing after the largest stored id, in ``order``."""
-    base = last_id(history).withColumn("_one", F.lit(1))
     numbered = global_row_number(rows.drop("id"), [F.col(c).asc_nulls_last() for c in (order or LOAD_ORDER)],
-                                 (), "_rn").withColumn("_one", F.lit(1))
-    # ``base`` is a single-row aggregate: broadcasting it is bounded by construction.
-    out = numbered.join(F.broadcast(base), "_one")
-    return out.withColumn("id", (F.col("last_id") + F.col("_rn")).cast("bigint")).drop("_rn", "last_id", "_one")
+                                 (), "_rn")
+    # The largest stored id enters as a scalar subquery (one value), not a join.
+    return numbered.withColumn("id", (last_id(history).scalar() + F.col("_rn")).cast("bigint")).drop("_rn")
 
 
 def merge_history(history: DataFrame, source: DataFrame) -> DataFrame:

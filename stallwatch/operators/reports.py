@@ -60,18 +60,24 @@ def summarize_timeouts(events: DataFrame, by: Sequence[str] = DEFAULT_BY) -> Dat
     aggregation before the shuffle absorbs hot statements.
     """
     by = list(by)
-    return (events.withColumn("_okey", name_key("object_name"))
-            .groupBy(*by, "_okey", "query_type", "result")
-            .agg(display_name("object_name").alias("object_name"),
-                 F.sum("cpu_time").alias("sum_cpu"),
-                 F.sum("duration").alias("_sum_duration"),
-                 F.count("duration").alias("_n_duration"),
-                 F.sum("physical_reads").alias("sum_physical_reads"),
-                 F.sum("logical_reads").alias("sum_logical_reads"),
-                 F.sum("writes").alias("sum_writes"),
-                 F.sum("row_count").alias("_sum_rows"),
-                 F.count("row_count").alias("_n_rows"),
-                 F.count("object_name").alias("n_timeouts"))
+    # Heavy pass: hash aggregation per group and original spelling (fixed-width
+    # buffers, map-side combine).  Light pass: re-aggregate the few spellings
+    # of each group; only there the smallest string needs sort-based aggregation.
+    spelled = (events.withColumn("_okey", name_key("object_name"))
+               .groupBy(*by, "_okey", "query_type", "result", "object_name")
+               .agg(F.sum("cpu_time").alias("sum_cpu"),
+                    F.sum("duration").alias("_sum_duration"),
+                    F.count("duration").alias("_n_duration"),
+                    F.sum("physical_reads").alias("sum_physical_reads"),
+                    F.sum("logical_reads").alias("sum_logical_reads"),
+                    F.sum("writes").alias("sum_writes"),
+                    F.sum("row_count").alias("_sum_rows"),
+                    F.count("row_count").alias("_n_rows"),
+                    F.count("object_name").alias("n_timeouts")))
+    summed = ["sum_cpu", "_sum_duration", "_n_duration", "sum_physical_reads", "sum_logical_reads",
+              "sum_writes", "_sum_rows", "_n_rows", "n_timeouts"]
+    return (spelled.groupBy(*by, "_okey", "query_type", "result")
+            .agg(display_name("object_name").alias("object_name"), *[F.sum(c).alias(c) for c in summed])
             .withColumn("avg_duration", _truncated_div("_sum_duration", "_n_duration"))
             .withColumn("avg_row_count", _truncated_div("_sum_rows", "_n_rows"))
             .select(*by, "object_name", "query_type", "result", *SUMMARY_METRICS))
@@ -105,10 +111,10 @@ def top_timeouts(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY)
 def object_counts(events: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Per report and object key (types and results together): count of named rows."""
     by = list(by)
-    return (events.withColumn("_okey", name_key("object_name"))
-            .groupBy(*by, "_okey")
-            .agg(display_name("object_name").alias("object_name"),
-                 F.count("object_name").alias("n_timeouts")))
+    spelled = (events.withColumn("_okey", name_key("object_name"))
+               .groupBy(*by, "_okey", "object_name").agg(F.count("object_name").alias("_n")))
+    return (spelled.groupBy(*by, "_okey")
+            .agg(display_name("object_name").alias("object_name"), F.sum("_n").alias("n_timeouts")))
 
 
 def top_objects(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY,
