@@ -40,3 +40,18 @@ def add_minutes(col: str | Column, minutes: Column | int) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """``end - start`` in microseconds for two ``timestamp_ntz`` values."""
     return F.timestamp_diff("MICROSECOND", start, end)
+
+
+def truncate_ntz(col: str | Column, unit_micros: int) -> Column:
+    """Floor a ``timestamp_ntz`` to a whole multiple of ``unit_micros`` since the epoch.
+
+    Plain arithmetic on wall-clock values: unlike ``date_trunc`` the result
+    stays ``timestamp_ntz`` and never depends on the session time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    epoch = ntz(EPOCH_NTZ)
+    micros = F.timestamp_diff("MICROSECOND", epoch, c)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(unit_micros)), epoch)
+
+
+HOUR_MICROS = 3_600_000_000

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import iso_weekday
 from stallwatch.functions.keys import display_name, name_key
+from stallwatch.functions.times import HOUR_MICROS, truncate_ntz
 from stallwatch.operators.common import (aggregate_named, global_row_number, materialize,
                                         nearest_rank_percentiles, top_n_within)
 
@@ -69,7 +70,8 @@ def weekday_hour_heatmap(events: DataFrame) -> DataFrame:
 def week_over_week_change(events: DataFrame) -> DataFrame:
     """Per server, object key and week (from Monday): count, previous week's count, change."""
     weekly = aggregate_named(
-        _okey(events).withColumn("week_start", F.to_date(F.date_trunc("week", "event_time"))),
+        _okey(events).withColumn("week_start", F.date_sub(F.to_date("event_time"),
+                                                          iso_weekday(F.to_date("event_time")) - 1)),
         ["server_name", "_okey", "week_start"], {"object_name": "object_name"},
         [F.count(F.lit(1)).alias("n_timeouts")], {"n_timeouts": "sum"})
     prev = weekly.select(F.col("server_name").alias("_p_server"), F.col("_okey").alias("_p_okey"),
@@ -253,7 +255,7 @@ def timeout_spikes(events: DataFrame, min_count: int = 5, weeks: int = 4, sigmas
     hour counts 0, so each candidate looks up its four earlier hours in the
     sparse hourly counts; no dense hour grid is built.
     """
-    hourly = (events.groupBy("server_name", F.date_trunc("hour", "event_utc").alias("hour_start"))
+    hourly = (events.groupBy("server_name", truncate_ntz("event_utc", HOUR_MICROS).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n_timeouts")))
     cand = (hourly.filter(F.col("n_timeouts") >= min_count)
             .select("server_name", "hour_start", "n_timeouts",

@@ -98,3 +98,13 @@ def test_display_text(spark):
 def test_report_calendar(spark, ts, expected):
     df = spark.createDataFrame([(ts,)], "t timestamp_ntz")
     assert df.select(next_report_time("t").alias("r")).first()["r"] == expected
+
+
+def test_hour_truncation_ignores_session_zone(spark):
+    from stallwatch.functions.times import HOUR_MICROS, truncate_ntz
+
+    df = spark.createDataFrame([(dt.datetime(2025, 10, 26, 2, 59, 59, 999999),), (dt.datetime(1969, 12, 31, 23, 30),)],
+                               "t timestamp_ntz")
+    got = [r["h"] for r in df.select(truncate_ntz("t", HOUR_MICROS).alias("h")).collect()]
+    assert got == [dt.datetime(2025, 10, 26, 2, 0), dt.datetime(1969, 12, 31, 23, 0)]
+    assert dict(df.select(truncate_ntz("t", HOUR_MICROS).alias("h")).dtypes)["h"] == "timestamp_ntz"
