@@ -23,27 +23,39 @@ ROWS_PER_BAND = 4
 SHINGLE_TOKENS = 3
 
 
-def shingles(text: Column, width: int = SHINGLE_TOKENS) -> Column:
-    """Token n-grams of a statement shape (the whole token list when shorter)."""
-    tokens = F.filter(F.split(text, r"[^\p{L}\p{N}_?@#$.]+"), lambda t: t != "")
-    n = F.size(tokens)
+def tokens(text: Column) -> Column:
+    """Words, literal placeholders and identifiers of a statement shape."""
+    return F.filter(F.split(text, r"[^\p{L}\p{N}_?@#$.]+"), lambda t: t != "")
+
+
+def shingles(toks: Column, width: int = SHINGLE_TOKENS) -> Column:
+    """Token n-grams of a token array column (the whole list when shorter).
+
+    ``toks`` must be a plain column: it is referenced once per n-gram.
+    """
+    n = F.size(toks)
     grams = F.transform(F.sequence(F.lit(0), n - width),
-                        lambda i: F.array_join(F.slice(tokens, i + 1, width), " "))
-    return F.when(n >= width, grams).otherwise(F.array(F.array_join(tokens, " ")))
+                        lambda i: F.array_join(F.slice(toks, i + 1, width), " "))
+    return F.when(n >= width, grams).otherwise(F.array(F.array_join(toks, " ")))
 
 
-def minhash_bands(sh: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
-    """Array of band hashes of the MinHash signature of a shingle set.
+def minhash_bands(df: DataFrame, id_col: str, text_col: str, bands: int = BANDS,
+                  rows: int = ROWS_PER_BAND) -> DataFrame:
+    """One row per (id, band) with the band's hash of the MinHash signature of the text's shingles.
 
-    The signature is one pass over the shingles: each shingle's hashes under
-    ``bands * rows`` seeds are folded into the running element-wise minimum.
+    Shingles are exploded into rows and each of the ``bands * rows`` seeded
+    hashes is a plain generated-code column; the signature is a hash
+    aggregation of their minima per id (partial minima per task first), so
+    long texts and repeated ids cost no more than their shingles.
     """
-    seeds = F.sequence(F.lit(0), F.lit(bands * rows - 1))
-    start = F.transform(seeds, lambda j: F.lit(2**63 - 1).cast("bigint"))
-    sig = F.aggregate(sh, start, lambda acc, s: F.zip_with(
-        acc, F.transform(seeds, lambda j: F.xxhash64(j, s)), lambda a, b: F.least(a, b)))
-    return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                       lambda b: F.xxhash64(b, F.slice(sig, b * rows + 1, rows)))
+    # The generator stores each text's tokens once; n-grams then slice that array.
+    toks = df.select(id_col, F.inline(F.array(F.struct(tokens(F.col(text_col)).alias("_t")))))
+    sh = toks.select(id_col, F.explode(shingles(F.col("_t"))).alias("_s"))
+    seeds = range(bands * rows)
+    sig = sh.groupBy(id_col).agg(*[F.min(F.xxhash64(F.lit(j), F.col("_s"))).alias(f"_h{j}") for j in seeds])
+    band_hashes = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows + i}") for i in range(rows)])
+                            for b in range(bands)])
+    return sig.select(id_col, F.posexplode(band_hashes).alias("_band", "_bucket"))
 
 
 def near_duplicate_batches(events: DataFrame) -> DataFrame:
@@ -58,12 +70,12 @@ def near_duplicate_batches(events: DataFrame) -> DataFrame:
              .withColumn("shape", fingerprint(F.col("sql_text"))))
     checkpoint_root(events.sparkSession)
     texts = texts.checkpoint(eager=True)
-    # Generators keep each step evaluated once per row (no re-expansion of the
-    # shingle and signature expressions into every later reference).
-    sh = texts.select("sql_text", "shape", F.inline(F.array(F.struct(shingles(F.col("shape")).alias("_sh")))))
-    banded = sh.select("sql_text", "shape", F.posexplode(minhash_bands(F.col("_sh"))).alias("_band", "_bucket"))
-    comps = min_label_components(banded, ["sql_text"], ["_band", "_bucket"], "shape")
-    members = texts.join(comps, "sql_text")
+    # Texts with the same shape have the same shingles and bands, so the graph
+    # is built over distinct shapes and texts inherit their shape's group.
+    shapes = texts.select("shape").distinct()
+    banded = minhash_bands(shapes, "shape", "shape").withColumn("_label", F.col("shape"))
+    comps = min_label_components(banded, ["shape"], ["_band", "_bucket"], "_label")
+    members = texts.join(comps, "shape")
     groups = (members.groupBy("component")
               .agg(F.count(F.lit(1)).alias("group_texts"), F.sum("n_timeouts").alias("group_timeouts")))
     return (members.join(groups, "component").filter(F.col("group_texts") >= 2)
