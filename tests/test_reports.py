@@ -108,3 +108,14 @@ def test_hour_truncation_ignores_session_zone(spark):
     got = [r["h"] for r in df.select(truncate_ntz("t", HOUR_MICROS).alias("h")).collect()]
     assert got == [dt.datetime(2025, 10, 26, 2, 0), dt.datetime(1969, 12, 31, 23, 0)]
     assert dict(df.select(truncate_ntz("t", HOUR_MICROS).alias("h")).dtypes)["h"] == "timestamp_ntz"
+
+
+def test_local_time_by_offset_and_by_zone(spark):
+    from stallwatch.operators.timeouts import to_local_time
+
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 1, 10, 0),), (dt.datetime(2024, 1, 1, 10, 0),)],
+                               "event_utc timestamp_ntz")
+    fixed = [r["event_time"] for r in to_local_time(df, 60).orderBy("event_utc").collect()]
+    zoned = [r["event_time"] for r in to_local_time(df, tz="Europe/Warsaw").orderBy("event_utc").collect()]
+    assert fixed == [dt.datetime(2024, 1, 1, 11, 0), dt.datetime(2024, 7, 1, 11, 0)]
+    assert zoned == [dt.datetime(2024, 1, 1, 11, 0), dt.datetime(2024, 7, 1, 12, 0)]
