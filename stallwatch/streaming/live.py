@@ -95,7 +95,8 @@ def _alert_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                              "file_name": pd.Series(dtype=object), "file_offset": pd.Series(dtype="int64")})
     for pdf in batches:
         n += len(pdf)
-        kept = pd.concat([kept, pdf[["event_utc", "file_name", "file_offset"]]], ignore_index=True)
+        fresh = pdf[["event_utc", "file_name", "file_offset"]]
+        kept = fresh if kept.empty else pd.concat([kept, fresh], ignore_index=True)
         kept = kept.sort_values(["event_utc", "file_name", "file_offset"], kind="mergesort").head(keep)
     newly = False
     if n > threshold:
