@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stallwatch.functions.calendar import next_report_time
 from stallwatch.operators import render, reports
