@@ -185,7 +185,7 @@ def exporter_quality(files: DataFrame, completeness: DataFrame, late: DataFrame,
     status = completeness.select("file_name", "status")
     per_file = (f.join(status, "file_name", "left")
                 .join(late.select("file_name", F.lit(True).alias("_late")), "file_name", "left"))
-    rejected = (quarantined.join(f, "file_name").groupBy("exporter_version")
+    rejected = (quarantined.join(f, "file_name").groupBy(F.col("exporter_version").alias("_q_version"))
                 .agg(F.count(F.lit(1)).alias("quarantined_records")))
     return (per_file.groupBy("exporter_version")
             .agg(F.count(F.lit(1)).alias("files"),
@@ -193,6 +193,7 @@ def exporter_quality(files: DataFrame, completeness: DataFrame, late: DataFrame,
                  F.count(F.when(F.col("status") == "extra", 1)).alias("extra_files"),
                  F.count(F.when(F.col("status") == "absent", 1)).alias("absent_files"),
                  F.count(F.col("_late")).alias("late_files"))
-            .join(rejected, "exporter_version", "left")
+            # NULL is a version group of its own, so the match is null-safe.
+            .join(rejected, F.col("exporter_version").eqNullSafe(F.col("_q_version")), "left")
             .select("exporter_version", "files", "short_files", "extra_files", "absent_files", "late_files",
                     F.coalesce("quarantined_records", F.lit(0)).cast("bigint").alias("quarantined_records")))
