@@ -6,9 +6,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stallwatch.llm import bpe, exact_search, fit_packing, multi_index, sharding, slack_packing
+from stallwatch.llm import (bpe, exact_search, fit_packing, multi_index, near_copies, quality, sharding, slack_packing,
+                            toxicity)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,27 @@ def near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest vectors found for every twentieth one, through an inverted multi-index."""
     vectors = table(spark, tables_dir, "embeddings")
     return multi_index.nearest_by_multi_index(vectors.filter("vec_id % 20 = 0"), vectors, k=20)
+
+
+def held_out(key: Column) -> Column:
+    """Whether a document is kept out of training: a fifth of all, by the checksum of its id."""
+    return F.crc32(key.cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, by a model that learns from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = quality.fit_quality(docs, table(spark, tables_dir, "labels"), keep=~held_out(F.col("id")))
+    return quality.score_documents(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each toxicity category for every document."""
+    docs = table(spark, tables_dir, "documents")
+    return toxicity.score_documents(docs, toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels")))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near copies among all documents, and which document of each group to keep."""
+    return near_copies.near_copies(table(spark, tables_dir, "documents"))
