@@ -16,18 +16,22 @@ Each remaining pair is confirmed on the full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from stallwatch.llm.tasks import column_rows, record_batches
 from stallwatch.operators.common import materialize
 from stallwatch.operators.components import connected_components
 
 COORDINATES = 64
-# Sets with a similarity of 0.75 agree in fewer than 31 of 64 coordinates once in a million times.
-LEAST_MATCHES = 31
+# Seven lanes of eight bits: all but the highest bit of each, and the lowest bit of each.
+LANES = int("7f" * 7, 16)
+LANE_ONES = int("01" * 7, 16)
+# Sets with a similarity of 0.75 agree in fewer than 33 of 64 coordinates about once in 80,000 times.
+LEAST_MATCHES = 33
 _RANDOM = np.random.default_rng(20240607)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MASKS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -93,57 +97,76 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each (key, text) row, as bytes."""
+    """The shingle set of each (key, text) row."""
     for batch in batches:
-        schema = pa.schema([("id", batch.schema.field(0).type), ("shingles", pa.binary())])
-        yield from record_batches(((k, shingle_set(t).tobytes()) for k, t in column_rows(iter([batch]))), schema)
+        schema = pa.schema([("id", batch.schema.field(0).type), ("shingles", pa.list_(pa.int64()))])
+        yield from record_batches(((k, shingle_set(t).view(np.int64)) for k, t in column_rows(iter([batch]))), schema)
 
 
 def similar_pairs(percent: int):
     """Keep the pairs of (a, b, set of a, set of b) whose sets are similar enough."""
 
+    def sets(column: pa.ListArray) -> Iterator[np.ndarray]:
+        values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+        return (values[i:j] for i, j in zip(ends, ends[1:]))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for _, _, x, y in column_rows(iter([batch])):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
+            for x, y in zip(sets(batch.column(2)), sets(batch.column(3))):
+                union = len(np.unique(np.concatenate([x, y])))
+                kept.append(100 * (len(x) + len(y) - union) >= percent * union)
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return keep
 
 
 def rare_postings(classes: DataFrame, least_matches: int) -> DataFrame:
-    """``(id, posting)``: each class under its rarest coordinate values that others have too."""
-    coordinates = classes.select("id", F.posexplode("signature").alias("at", "value"))
-    posted = coordinates.select("id", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("posting"))
+    """``(id, n_shingles, posting)``: each class under its rarest coordinate values that others have too."""
+    coordinates = classes.select("id", "n_shingles", F.posexplode("signature").alias("at", "value"))
+    posted = coordinates.select("id", "n_shingles", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("id").alias("n")).filter("n > 1")
     own = Window.partitionBy("id")
     ranked = posted.join(shared, "posting").select(
-        "id", "posting", F.row_number().over(own.orderBy("n", "posting")).alias("rank"),
+        "id", "n_shingles", "posting", F.row_number().over(own.orderBy("n", "posting")).alias("rank"),
         F.count("posting").over(own).alias("shared"))
-    return ranked.filter(F.col("rank") <= F.col("shared") - (least_matches - 1)).select("id", "posting")
-
-
-def confirmed_links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, least_matches: int,
-                    percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that agree in enough coordinates and whose full sets are similar enough."""
-    side = lambda df, name: df.toDF(name, f"{df.columns[1]}_{name}")
-    agreeing = F.aggregate(F.zip_with("signature_a", "signature_b", lambda x, y: (x == y).cast("int")), F.lit(0),
-                           lambda n, same: n + same)
-    close = (pairs.distinct().join(side(signatures, "a"), "a").join(side(signatures, "b"), "b")
-             .filter(agreeing >= least_matches).select("a", "b"))
-    both = close.join(side(sets, "a"), "a").join(side(sets, "b"), "b").select("a", "b", "shingles_a", "shingles_b")
+    return ranked.filter(F.col("rank") <= F.col("shared") - (least_matches - 1)).select("id", "n_shingles", "posting")
+
+
+def agreement_codes(signature: Column) -> Column:
+    """A signature as ten integers with seven coordinates of seven bits each, to compare them together."""
+    lane = lambda i: F.shiftleft(F.pmod(F.element_at(signature, i + 1), F.lit(127)).cast("bigint"), 8 * (i % 7))
+    lanes = [lane(i) for i in range(COORDINATES)]
+    return F.array(*[reduce(Column.bitwiseOR, lanes[i:i + 7]) for i in range(0, COORDINATES, 7)])
+
+
+def agreeing(x: str, y: str) -> Column:
+    """In how many coordinates two signatures may agree, from their codes; never fewer than they do."""
+    differing = [F.bit_count((F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i))) + F.lit(LANES)).bitwiseAND(F.lit(LANES + LANE_ONES)))
+                 for i in range(-(-COORDINATES // 7))]
+    return F.lit(COORDINATES) - reduce(Column.__add__, differing)
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are similar enough."""
+    both = (pairs.distinct().join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+            .select("a", "b", "shingles_a", "shingles_b"))
     kind = pairs.schema["a"].dataType.simpleString()
     return both.mapInArrow(similar_pairs(percent), f"a {kind}, b {kind}")
 
 
-def ordered(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def open_pairs(members: DataFrame, others: DataFrame, least_matches: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` under a posting that aren't linked yet and that sizes and signatures allow to be similar."""
+    others = others.select("posting", F.col("id").alias("x"), F.col("n_shingles").alias("n"),
+                           F.col("component").alias("label"), F.col("codes").alias("own_codes"))
+    sizes = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
+    held = others.join(members.withColumnRenamed("posting", "under"),
+                       (F.col("posting") == F.col("under")) & (F.col("label") != F.col("component")) & sizes
+                       & (agreeing("own_codes", "codes") >= least_matches))
+    return held.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
 
 
-def link_classes(postings: DataFrame, signatures: DataFrame, sets: DataFrame, least_matches: int,
+def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int,
                  percent: int) -> DataFrame:
     """``(id, component)`` of the classes that have postings, over all links between them.
 
@@ -163,24 +186,22 @@ def link_classes(postings: DataFrame, signatures: DataFrame, sets: DataFrame, le
             F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("settled"),
             F.max(F.struct("n", "component"))["component"].alias("largest"))
         totals = materialize(totals.filter(F.col("members") * F.col("members") > F.col("settled")))
-        open_pairs = totals.agg(F.sum((F.col("members") * F.col("members") - F.col("settled")) / 2)).first()[0] or 0
-        if not open_pairs:
+        unsettled_pairs = totals.agg(F.sum((F.col("members") * F.col("members") - F.col("settled")) / 2)).first()[0] or 0
+        if not unsettled_pairs:
             return labels
-        last = open_pairs <= 4 * size or not merged
-        unsettled = held.join(totals.select("posting", "largest"), "posting")
+        last = unsettled_pairs <= 4 * size or not merged
+        unsettled = held.join(totals.select("posting", "largest"), "posting").join(codes, "id")
         if last:
             # Of two members with different labels, one at least is outside the largest component.
-            outside = unsettled.filter(F.col("component") != F.col("largest")).select(
-                "posting", F.col("id").alias("x"), F.col("component").alias("label"))
-            pairs = (outside.join(unsettled, "posting").filter(F.col("label") != F.col("component"))
-                     .select(*ordered("x", "id")))
+            pairs = open_pairs(unsettled, unsettled.filter(F.col("component") != F.col("largest")), least_matches, percent)
         else:
-            order = F.struct(F.xxhash64("id", "posting", F.lit(step)) if step else F.lit(0), F.col("id"))
-            centres = unsettled.groupBy("posting").agg(F.min(order)["id"].alias("x"))
-            centres = centres.join(labels.toDF("x", "label"), "x")
-            pairs = (unsettled.join(centres, "posting").filter(F.col("label") != F.col("component"))
-                     .select(*ordered("x", "id")))
-        found = materialize(confirmed_links(pairs, signatures, sets, least_matches, percent))
+            # A dozen orders at a time: enough for a large group to find its links, few enough pairs to test.
+            order = F.xxhash64("id", F.col("posting") % 12, F.lit(step)) if step else F.lit(0)
+            centres = unsettled.groupBy("posting").agg(
+                F.min(F.struct(order, "id", "n_shingles", "component")).alias("first")).select(
+                "posting", "first.id", "first.n_shingles", "first.component").join(codes, "id")
+            pairs = open_pairs(unsettled, centres, least_matches, percent)
+        found = materialize(confirmed_links(pairs, sets, percent))
         merged = found.limit(1).count() > 0
         if merged:
             links = found if links is None else links.union(found)
@@ -212,13 +233,14 @@ def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_M
     same = ["n_shingles", "code_a", "code_b"]
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
     classes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("id")))
-    signatures = filled.join(classes, same).filter("doc_id = id").select("id", "signature").dropDuplicates(["id"])
+    signatures = (filled.join(classes, same).filter("doc_id = id").select("id", "n_shingles", "signature")
+                  .dropDuplicates(["id"]))
     postings = materialize(rare_postings(signatures, least_matches))
     compared = postings.select("id").distinct()
-    signatures = materialize(signatures.join(compared, "id"))
-    sets = materialize(texts.join(compared.toDF("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(
-        full_sets, f"id {key}, shingles binary").dropDuplicates(["id"]))
-    labels = link_classes(postings, signatures, sets, least_matches, percent)
+    codes = materialize(signatures.join(compared, "id").select("id", agreement_codes(F.col("signature")).alias("codes")))
+    sets = materialize(texts.join(compared.toDF("doc_id"), "doc_id").select("doc_id", "text")
+                       .dropDuplicates(["doc_id"]).mapInArrow(full_sets, f"id {key}, shingles array<bigint>"))
+    labels = link_classes(postings, codes, sets, least_matches, percent)
     groups = classes.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     found = sketches.join(groups, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
