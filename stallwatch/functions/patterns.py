@@ -20,6 +20,8 @@ from pyspark.sql import Column, functions as F
 
 # A bracket class up to the first closing bracket, or any single character.
 _TOKEN = r"(?s)\[[^\]]*\]|."
+# A range or a single character of a class.
+_CLASS_PART = r"(?s).-.|."
 # Regex that never matches, for unclosed and empty classes.
 _NEVER = "(?!)"
 # ASCII punctuation: the only characters that can be regex syntax outside a class.
@@ -32,8 +34,12 @@ def _class_token(tok: Column) -> Column:
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
     negated = inner.startswith("^")
     body = F.when(negated, F.substring(inner, F.lit(2), F.length(inner))).otherwise(inner)
-    escaped = F.regexp_replace(body, r"([\\\[&])", r"\\$1")
-    return (F.when(body == "", F.lit(_NEVER))
+    # A range that runs backwards, such as z-a, holds no character.
+    parts = F.filter(F.regexp_extract_all(body, F.lit(_CLASS_PART), 0),
+                     lambda p: (F.length(p) < 3) | (F.ascii(p) <= F.ascii(F.substring(p, 3, 1))))
+    escaped = F.regexp_replace(F.array_join(parts, ""), r"([\\\[&])", r"\\$1")
+    return (F.when((escaped == "") & negated & (body != ""), F.lit("."))
+            .when(escaped == "", F.lit(_NEVER))
             .otherwise(F.concat(F.lit("["), F.when(negated, F.lit("^")).otherwise(F.lit("")),
                                 escaped, F.lit("]"))))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL, PARSE_EVENTS_SQL
-from stallwatch.jobs.params import MIN_SERVERS, TOP_N_PER_DATABASE
+from stallwatch.jobs.params import MIN_SERVERS, NOW_UTC, TOP_N_PER_DATABASE
 from stallwatch.operators import analysis as an
 from stallwatch.operators import approx, clustering, forecast, graphs, similarity
 from stallwatch.operators.history import NATURAL_KEY
@@ -293,7 +293,7 @@ def statement_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timeout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per server: forecast daily timeouts for the week after the data ends.
+    """Per server: forecast daily timeouts for the week after the run.
 
     Input is stored history plus the surviving new timeouts not yet stored
     (by natural key), so loads that overlap history are not counted twice.
@@ -302,7 +302,7 @@ def timeout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = t.timeouts_history.select(*HISTORY_COLUMNS)
     stored = h.select(*NATURAL_KEY).dropna().distinct()
     new = _surviving(spark, tables_dir).select(*HISTORY_COLUMNS).join(stored, NATURAL_KEY, "left_anti")
-    return forecast.timeout_forecast(h.unionByName(new))
+    return forecast.timeout_forecast(h.unionByName(new), NOW_UTC[:10])
 
 
 APPROX_DISTINCT_STATEMENTS_SQL = f"""

@@ -162,6 +162,12 @@ def truncated_name_collisions(events: DataFrame) -> DataFrame:
             .filter(F.col("distinct_texts") >= 2))
 
 
+# A quoted string with doubled quotes inside.  Possessive repeats need no stack, however long the string.
+QUOTED = r"'([^']*+(?:''[^']*+)*+)'"
+# In a string that never ends, the last doubled quote counts as its end.
+UNENDED = r"'([^']*+(?:''[^']*+(?=''))*+)'"
+
+
 def fingerprint(sql_text: F.Column) -> F.Column:
     """Statement shape: literals replaced by ``?``, white space collapsed, lower case.
 
@@ -170,7 +176,7 @@ def fingerprint(sql_text: F.Column) -> F.Column:
     ``?``; runs of spaces, tabs, CR and LF become one space; the ends are
     trimmed and letters lower-cased.
     """
-    s = F.regexp_replace(sql_text, r"N?'(?:[^']|'')*'", "?")
+    s = F.regexp_replace(sql_text, f"N?{QUOTED}|N?{UNENDED}", "?")
     s = F.regexp_replace(s, r"(^|[^\p{L}0-9_@])[0-9]+", "$1?")
     s = F.regexp_replace(s, r"[ \t\r\n]+", " ")
     return F.lower(F.trim(s))
@@ -186,9 +192,9 @@ def statement_fingerprints(events: DataFrame) -> DataFrame:
 
 def inner_statement(sql_text: F.Column) -> F.Column:
     """Content of the first ``N'..'`` literal with doubled quotes undone; NULL when none."""
-    pattern = r"N'((?:[^']|'')*)'"
-    return F.when(sql_text.rlike(pattern),
-                  F.replace(F.regexp_extract(sql_text, pattern, 1), F.lit("''"), F.lit("'")))
+    pattern = f"N{QUOTED}|N{UNENDED}"
+    inner = F.concat(F.regexp_extract(sql_text, pattern, 1), F.regexp_extract(sql_text, pattern, 2))
+    return F.when(sql_text.rlike(pattern), F.replace(inner, F.lit("''"), F.lit("'")))
 
 
 def executesql_inner_statements(events: DataFrame) -> DataFrame:
@@ -274,14 +280,13 @@ def timeout_bursts(rows: DataFrame, gap_minutes: int = 5, min_rows: int = 5) ->
     """Bursts: maximal runs of one object's timeouts on a server, each within ``gap_minutes`` of the last.
 
     Uses session windows on ``event_utc``: a session grows while the next
-    row follows within the gap (the gap is padded by one microsecond so that
-    exactly ``gap_minutes`` still joins).  Sessions are merged inside each task
+    row follows within the gap, exactly ``gap_minutes`` included.  Sessions are merged inside each task
     before the shuffle.  Computed over the whole stored table, a late file
     that bridges two bursts yields one merged burst, never both.
     """
     e = rows.filter(F.col("object_name").isNotNull()).withColumn("_okey", name_key("object_name"))
     names = e.groupBy("server_name", "_okey").agg(display_name("object_name").alias("object_name"))
-    gap = f"{gap_minutes} minutes 1 microsecond"
+    gap = f"{gap_minutes} minutes"
     bursts = (e.groupBy("server_name", "_okey", F.session_window("event_utc", gap).alias("_s"))
               .agg(F.min("event_utc").alias("burst_start"), F.max("event_utc").alias("burst_end"),
                    F.count(F.lit(1)).alias("n_timeouts"))

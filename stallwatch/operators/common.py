@@ -110,45 +110,6 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
     return out.select(*keys, "n", *percents.keys(), "max_value")
 
 
-def min_label_components(edges: DataFrame, node_cols: list[str], hub_cols: list[str],
-                         label_col: str, max_iterations: int = 100, hops_per_round: int = 4) -> DataFrame:
-    """Connected components of a bipartite node-hub graph by min-label propagation.
-
-    ``edges`` holds one row per (node, hub) link and the node's own
-    ``label_col``.  Each round gives every hub the smallest label of its nodes
-    and every node the smallest label of its hubs, until nothing changes.
-    Links are never expanded into node-node pairs, so a hub with many nodes
-    costs one aggregation, not a quadratic number of pairs.  Labels are
-    checkpointed each round to keep lineage short.
-
-    Returns one row per node: ``node_cols`` and ``component`` (smallest label
-    reachable from the node).
-    """
-    from stallwatch.session import checkpoint_root
-
-    checkpoint_root(edges.sparkSession)
-    base = edges.select(*dict.fromkeys([*node_cols, *hub_cols, label_col])).checkpoint(eager=True)
-    links = base.select(*dict.fromkeys([*node_cols, *hub_cols])).distinct().checkpoint(eager=True)
-    labels = base.groupBy(*node_cols).agg(F.min(label_col).alias("component")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        current = labels
-        for _ in range(hops_per_round):
-            hub = (links.join(current, node_cols).groupBy(*hub_cols)
-                   .agg(F.min("component").alias("_hub_label")))
-            proposed = (links.join(hub, hub_cols).groupBy(*node_cols)
-                        .agg(F.min("_hub_label").alias("_new")))
-            current = (current.join(proposed, node_cols, "left")
-                       .select(*node_cols, F.least(F.col("component"), F.col("_new")).alias("component")))
-        updated = (current.join(labels.withColumnRenamed("component", "_old"), node_cols)
-                   .select(*node_cols, "component", (F.col("component") < F.col("_old")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def scan_extreme(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
                  kind: str = "max", following: bool = False) -> DataFrame:
     """For each row, the max (or min) of ``value`` over the other rows of its key before it in ``order``.

@@ -1,4 +1,4 @@
-"""Daily timeout forecast per server: recent linear trend times a weekday factor."""
+"""Daily timeout forecast per server: weekday means plus a linear trend."""
 
 from __future__ import annotations
 
@@ -11,44 +11,45 @@ LOOKBACK_DAYS = 28
 HORIZON_DAYS = 7
 
 
-def daily_counts(rows: DataFrame) -> DataFrame:
-    """Per server and day, rows, with missing days up to the last observed day counted as 0.
+def daily_counts(rows: DataFrame, run_date: str) -> DataFrame:
+    """Per server and day up to ``run_date``, rows, with missing days counted as 0.
 
-    The day grid is generated per server from its first day to the overall
-    last day (a sequence per server, no join against a calendar table).
+    Events stamped later than the run (wrong clocks) don't count.  The day grid
+    is a sequence per server from its first day on, without a calendar table.
     """
-    daily = rows.filter(F.col("event_date").isNotNull()).groupBy("server_name", "event_date") \
+    last = F.lit(run_date).cast("date")
+    daily = rows.filter(F.col("event_date") <= last).groupBy("server_name", "event_date") \
         .agg(F.count(F.lit(1)).alias("n"))
-    last = daily.agg(F.max("event_date")).scalar()
     first = daily.groupBy("server_name").agg(F.min("event_date").alias("_first"))
     grid = first.select("server_name", F.explode(F.sequence(F.col("_first"), last)).alias("event_date"))
     return grid.join(daily, ["server_name", "event_date"], "left").fillna(0, ["n"])
 
 
-def timeout_forecast(rows: DataFrame, lookback: int = LOOKBACK_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Next ``horizon`` days per server after the last observed day.
+def timeout_forecast(rows: DataFrame, run_date: str, lookback: int = LOOKBACK_DAYS, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Next ``horizon`` days per server from the day after ``run_date`` on.
 
-    Fits count = a + b * day over the last ``lookback`` days (least squares
-    with built-in regression aggregates) and scales each forecast day by its
-    weekday's share of the recent mean.  Forecasts are never negative.
+    Each forecast day is its weekday's mean over the last ``lookback`` days plus
+    the trend since then (least squares with built-in regression aggregates).
+    Forecasts are never negative.
     """
-    d = materialize(daily_counts(rows).withColumn("_x", F.unix_date("event_date").cast("double")))
+    d = materialize(daily_counts(rows, run_date).withColumn("_x", F.unix_date("event_date").cast("double")))
     last = d.groupBy("server_name").agg(F.max("event_date").alias("_last"))
     recent = d.join(last, "server_name").filter(F.col("event_date") > F.date_sub("_last", lookback))
-    fit = (recent.groupBy("server_name")
-           .agg(F.regr_slope("n", "_x").alias("_b"), F.regr_intercept("n", "_x").alias("_a"),
-                F.avg("n").alias("_mean"), F.count(F.lit(1)).alias("history_days"), F.max("event_date").alias("_last")))
-    wd = (recent.groupBy("server_name", iso_weekday(F.col("event_date")).alias("_wd"))
-          .agg(F.avg("n").alias("_wd_mean")))
+    # The trend is taken within weekdays, so that busy weekdays don't tilt it.
+    recent = recent.withColumn("_wd", iso_weekday(F.col("event_date")))
+    wd = recent.groupBy("server_name", "_wd").agg(F.avg("n").alias("_wd_mean"), F.avg("_x").alias("_wd_x"))
+    fit = (recent.join(wd, ["server_name", "_wd"]).groupBy("server_name")
+           .agg(F.regr_slope(F.col("n") - F.col("_wd_mean"), F.col("_x") - F.col("_wd_x")).alias("_b"),
+                F.avg("n").alias("_mean"), F.avg("_x").alias("_mean_x"), F.count(F.lit(1)).alias("history_days"),
+                F.max("event_date").alias("_last")))
     days = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")) \
         .withColumn("forecast_date", F.date_add("_last", F.col("_h"))) \
         .withColumn("_wd", iso_weekday(F.col("forecast_date")))
     j = days.join(wd, ["server_name", "_wd"], "left")
-    trend = F.coalesce(F.col("_a") + F.col("_b") * F.unix_date("forecast_date").cast("double"), F.col("_mean"))
-    factor = F.when(F.col("_mean") > 0, F.coalesce(F.col("_wd_mean"), F.col("_mean")) / F.col("_mean")) \
-        .otherwise(F.lit(1.0))
+    ahead = F.unix_date("forecast_date").cast("double") - F.coalesce("_wd_x", "_mean_x")
+    expected = F.coalesce("_wd_mean", "_mean") + F.coalesce("_b", F.lit(0.0)) * ahead
     return j.select("server_name", "forecast_date",
-                    F.greatest(trend * factor, F.lit(0.0)).cast("double").alias("predicted_timeouts"),
+                    F.greatest(expected, F.lit(0.0)).cast("double").alias("predicted_timeouts"),
                     F.coalesce(F.col("_b"), F.lit(0.0)).cast("double").alias("trend_per_day"),
                     F.col("_mean").cast("double").alias("recent_daily_mean"),
                     F.col("history_days").cast("int"))

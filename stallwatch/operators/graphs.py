@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from stallwatch.functions.keys import display_name, name_key
-from stallwatch.operators.common import min_label_components
+from stallwatch.operators.components import hub_components
 from stallwatch.session import checkpoint_root
 
 
@@ -13,7 +13,7 @@ def co_timeout_components(events: DataFrame) -> DataFrame:
     """Per server, connected groups of object keys linked by shared transactions.
 
     Objects and transactions form a bipartite graph (object - transaction it
-    timed out in); components are found by min-label propagation on that
+    timed out in); components are found on that
     graph, so a transaction touching many objects is one aggregation, never a
     list of object pairs.  Only objects in a component of two or more keys
     (those with at least one edge) are returned, with the component's
@@ -29,7 +29,7 @@ def co_timeout_components(events: DataFrame) -> DataFrame:
              .checkpoint(eager=True))
     links = (e.select("server_name", "_okey", "transaction_id").distinct()
              .join(names, ["server_name", "_okey"]))
-    comps = min_label_components(links, ["server_name", "_okey"], ["server_name", "transaction_id"], "object_name")
+    comps = hub_components(links, ["server_name", "_okey"], ["server_name", "transaction_id"], "object_name")
     sizes = comps.groupBy("server_name", "component").agg(F.count(F.lit(1)).alias("size"))
     return (comps.join(sizes, ["server_name", "component"]).filter(F.col("size") >= 2)
             .join(names, ["server_name", "_okey"])

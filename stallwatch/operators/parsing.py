@@ -69,6 +69,10 @@ def dedupe_records(records: DataFrame) -> DataFrame:
                     "event_data", "n_deliveries"))
 
 
+# Text or a second element after the root element; the parser itself stops at the root's end.
+_AFTER_ROOT = r"</event\s*+>\s*+(?:[^\s<]|<(?![!?]))"
+
+
 def _payload(event_data: Column) -> Column:
     # XML parsers normalise a raw CR (and CR LF) to LF; a character reference
     # survives, so statement text keeps its line breaks exactly.
@@ -104,7 +108,8 @@ def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple =
     base = ["server_name", "file_name", "file_offset", "event_name", *extra]
     # A generator keeps one from_xml evaluation per row: a later filter on a
     # parsed field cannot be pushed below it and re-run the parser.
-    parsed = records.select(*base, F.inline(F.array(F.struct(_payload(F.col("event_data")).alias("p")))))
+    payload = F.when(~F.col("event_data").rlike(_AFTER_ROOT), _payload(F.col("event_data")))
+    parsed = records.select(*base, F.inline(F.array(F.struct(payload.alias("p")))))
     return typed_fields(parsed, base, extra)
 
 
@@ -140,11 +145,10 @@ def typed_fields(parsed: DataFrame, base: list[str], extra: list[str] = ()) -> D
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per record key.
 
-    Copies of a record are identical rows, so a hash ``distinct`` over the row
-    is the same as keeping one row per key, and it runs as a hash aggregate with
-    map-side combining (``dropDuplicates`` would need sort-based ``first``).
+    Copies of a record are identical rows.  Only the key is compared, so columns
+    that a report doesn't use, such as long statement texts, are never shuffled.
     """
-    return df.distinct()
+    return df.dropDuplicates(["file_name", "file_offset"])
 
 
 def parse_events(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stallwatch.operators.analysis import fingerprint
-from stallwatch.operators.common import min_label_components
+from stallwatch.operators.components import hub_components
 from stallwatch.session import checkpoint_root
 
 # 16 bands of 4 hashes: texts with Jaccard similarity s share a band with
@@ -74,7 +74,7 @@ def near_duplicate_batches(events: DataFrame) -> DataFrame:
     # is built over distinct shapes and texts inherit their shape's group.
     shapes = texts.select("shape").distinct()
     banded = minhash_bands(shapes, "shape", "shape").withColumn("_label", F.col("shape"))
-    comps = min_label_components(banded, ["shape"], ["_band", "_bucket"], "_label")
+    comps = hub_components(banded, ["shape"], ["_band", "_bucket"], "_label")
     members = texts.join(comps, "shape")
     groups = (members.groupBy("component")
               .agg(F.count(F.lit(1)).alias("group_texts"), F.sum("n_timeouts").alias("group_timeouts")))

@@ -3,11 +3,11 @@
 Files dropped into a landing folder are read once each by the file source.
 Every micro-batch is parsed, reduced to timeouts, joined to the server
 inventory and filtered by the exception rules (stream-static joins).
-Repeated deliveries of a record are dropped with state keyed by the record;
-that state is watermarked on arrival time (the landing time of the record's
-file), not on event time, because one event stamped years ahead would
-otherwise move an event-time watermark past every real event.  Late files
-whose events are older than rows already written are kept.  Sinks are
+Repeated deliveries of a record are dropped with state keyed by the record.
+That state has no watermark: a file may land at any time and a record may be
+delivered again at any time, and a watermark would drop the one or store the
+other twice.  It holds the keys of stored and rejected records only; keep it in
+the RocksDB state store on a cluster.  Sinks are
 Parquet file sinks whose commit logs make restarts from the checkpoint
 exactly-once; the history sink is partitioned by ``event_date``.
 """
@@ -24,8 +24,6 @@ from stallwatch.operators.suppression import suppress_exceptions
 from stallwatch.operators.timeouts import TIMEOUT_COLUMNS, timeout_events, timeout_kinds_filter
 from stallwatch.schemas import HISTORY, XE_RECORDS
 
-# How long a record key is remembered to drop re-deliveries (arrival time).
-DEDUP_HORIZON = "30 days"
 QUARANTINE_COLUMNS = ["server_name", "file_name", "file_offset", "event_name", "reason", "event_data"]
 
 
@@ -46,41 +44,31 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_trigger: int |
     return reader.parquet(landing_dir)
 
 
-def with_arrival(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach ``_arrival``: the landing time of the record's file (batch time when unlisted)."""
-    landed = files.select("file_name", F.col("landed_utc").alias("_landed"))
-    return (records.join(landed, "file_name", "left")
-            .withColumn("_arrival", F.coalesce(F.col("_landed"), F.current_timestamp())).drop("_landed"))
-
-
 def _once_per_record(df: DataFrame) -> DataFrame:
-    return (df.withWatermark("_arrival", DEDUP_HORIZON)
-            .dropDuplicatesWithinWatermark(["file_name", "file_offset"]))
+    return df.dropDuplicates(["file_name", "file_offset"])
 
 
-def surviving_records(records: DataFrame, files: DataFrame, servers: DataFrame, rules: DataFrame) -> DataFrame:
+def surviving_records(records: DataFrame, servers: DataFrame, rules: DataFrame) -> DataFrame:
     """Timeouts of a record stream that survive the rules, one row per record."""
-    arrived = with_arrival(records.filter(timeout_kinds_filter()), files)
-    parsed = (parse_records(arrived, carry=("_arrival",))
+    parsed = (parse_records(records.filter(timeout_kinds_filter()))
               .filter(F.col("reject_reason").isNull()).drop("reject_reason"))
-    kept = suppress_exceptions(timeout_events(parsed, servers, carry=("_arrival",)), rules)
+    kept = suppress_exceptions(timeout_events(parsed, servers), rules)
     return _once_per_record(kept)
 
 
-def rejected_records(records: DataFrame, files: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """Records of a stream that cannot be parsed, with the reason, one row per record."""
-    parsed = parse_records(with_arrival(records, files), keep_payload=True, carry=("_arrival",))
+    parsed = parse_records(records, keep_payload=True)
     bad = parsed.filter(F.col("reject_reason").isNotNull()).withColumnRenamed("reject_reason", "reason")
     return _once_per_record(bad).select(*QUARANTINE_COLUMNS)
 
 
-def start_ingest(spark: SparkSession, landing_dir: str, files: DataFrame, servers: DataFrame,
-                 rules: DataFrame, paths: IngestPaths, available_now: bool = True,
+def start_ingest(spark: SparkSession, landing_dir: str, servers: DataFrame, rules: DataFrame, paths: IngestPaths, available_now: bool = True,
                  files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the history sink and the quarantine sink over one landing folder."""
     source = read_landing(spark, landing_dir, files_per_trigger)
-    good = surviving_records(source, files, servers, rules).select(*TIMEOUT_COLUMNS)
-    bad = rejected_records(source, files)
+    good = surviving_records(source, servers, rules).select(*TIMEOUT_COLUMNS)
+    bad = rejected_records(source)
     queries = []
     for df, path, name, part in ((good, paths.sink, "sink", ["event_date"]),
                                  (bad, paths.quarantine, "quarantine", [])):
@@ -100,9 +88,8 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink).select(*TIMEOUT_COLUMNS)
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, files: DataFrame, servers: DataFrame,
-               rules: DataFrame, paths: IngestPaths, files_per_trigger: int | None = None) -> DataFrame:
+def run_ingest(spark: SparkSession, landing_dir: str, servers: DataFrame, rules: DataFrame, paths: IngestPaths, files_per_trigger: int | None = None) -> DataFrame:
     """Process everything landed so far (restartable), then return the sink's rows."""
-    for q in start_ingest(spark, landing_dir, files, servers, rules, paths, True, files_per_trigger):
+    for q in start_ingest(spark, landing_dir, servers, rules, paths, True, files_per_trigger):
         q.awaitTermination()
     return read_sink(spark, paths.sink)

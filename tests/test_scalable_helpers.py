@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from stallwatch.operators.common import global_row_number, min_label_components, nearest_rank_percentiles
+from stallwatch.operators.common import global_row_number, nearest_rank_percentiles
+from stallwatch.operators.components import connected_components, hub_components
 
 
 def test_global_row_number_matches_sorting(spark):
@@ -45,7 +46,7 @@ def test_components_match_breadth_first_search(spark):
     rnd = random.Random(11)
     edges = [(f"n{rnd.randint(0, 40):02d}", rnd.randint(0, 25)) for _ in range(60)]
     df = spark.createDataFrame(edges, "node string, hub int").withColumn("label", F.col("node"))
-    got = {r["node"]: r["component"] for r in min_label_components(df, ["node"], ["hub"], "label").collect()}
+    got = {r["node"]: r["component"] for r in hub_components(df, ["node"], ["hub"], "label").collect()}
     adj: dict[str, set] = {}
     for n, h in edges:
         adj.setdefault(n, set()).update(m for m, g in edges if g == h)
