@@ -87,20 +87,44 @@ class WordCache(dict):
         return ids
 
 
-class BacktrackingBpe:
-    """Encoder and decoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
+class TokenTable:
+    """Tokens of a byte-level BPE vocabulary in the JSON format of the tokenizers library, and decoding."""
 
-    def __init__(self, spec: str, cached_words: int = 400_000) -> None:
-        model = json.loads(spec)
+    def __init__(self, model: dict) -> None:
         symbols = byte_symbols()
-        as_bytes = lambda s: "".join(chr(symbols[c]) for c in s)
-        names = model["model"]["vocab"]
-        size = max([*names.values(), *(t["id"] for t in model["added_tokens"])]) + 1
-        self.ids: dict[str, int] = {as_bytes(s): i for s, i in names.items() if all(c in symbols for c in s)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        for text in self.special:
-            self.ids.pop(text, None)
-        self.length = [0] * size
+        self.ids = {"".join(chr(symbols[c]) for c in name): i for name, i in model["model"]["vocab"].items()
+                    if name not in self.special}
+        pieces = [b""] * (max([*self.ids.values(), *self.special.values()]) + 1)
+        for text, i in self.ids.items():
+            pieces[i] = text.encode("latin-1")
+        for text, i in self.special.items():
+            pieces[i] = text.encode()
+        # All tokens' bytes end to end, and where each begins.
+        self.blob = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
+        tokens = np.frombuffer(ids, dtype="<u4")
+        starts = self.offsets[tokens]
+        lengths = self.offsets[tokens + 1] - starts
+        ends = np.cumsum(lengths)
+        if not len(tokens):
+            return ""
+        # Each output byte's place in the blob: its token's start plus its place in the token.
+        places = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
+        return self.blob[places].tobytes().decode("utf-8", errors="replace")
+
+
+class BacktrackingBpe(TokenTable):
+    """Encoder for a byte-level BPE vocabulary."""
+
+    def __init__(self, model: dict, cached_words: int = 200_000) -> None:
+        super().__init__(model)
+        symbols = byte_symbols()
+        as_bytes = lambda s: "".join(chr(symbols[c]) for c in s)
+        self.length = [0] * (len(self.offsets) - 1)
         for text, i in self.ids.items():
             self.length[i] = len(text)
         self.longest = max(self.length)
@@ -130,21 +154,12 @@ class BacktrackingBpe:
         self.usual, self.rare, self.newer = split_pattern(), None, newer_letters()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
-        # Decoding: all tokens' bytes end to end, and where each begins.
-        pieces = [b""] * size
-        for text, i in self.ids.items():
-            pieces[i] = text.encode("latin-1")
-        for text, i in self.special.items():
-            pieces[i] = text.encode()
-        self.blob = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
-
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging by rank keeps the boundary between two neighbouring tokens."""
         key = left << 32 | right
         known = self.pairs.get(key)
         if known is None:
-            if len(self.pairs) >= 500_000:
+            if len(self.pairs) >= 300_000:
                 self.pairs.clear()
             known = self.pairs[key] = self._boundary_stays(left, right)
         return known
@@ -215,18 +230,6 @@ class BacktrackingBpe:
                         else b"".join(map(self.words.__getitem__, self.split(part)))
                         for part in self.specials.split(text))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids, special tokens included; bytes that aren't UTF-8 become U+FFFD."""
-        tokens = np.frombuffer(ids, dtype="<u4")
-        starts = self.offsets[tokens]
-        lengths = self.offsets[tokens + 1] - starts
-        ends = np.cumsum(lengths)
-        if not len(tokens):
-            return ""
-        # Each output byte's place in the blob: its token's start plus its place in the token.
-        places = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
-        return self.blob[places].tobytes().decode("utf-8", errors="replace")
-
 
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: ``doc_id`` (the key) and ``ids`` (binary, little-endian unsigned 32-bit).
@@ -238,7 +241,7 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
     key = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = worker_cached(shared.value, "bpe", lambda s: BacktrackingBpe(s["spec"]))
+        bpe = worker_cached(shared.value, "bpe", lambda s: BacktrackingBpe(json.loads(s["spec"])))
         for batch in batches:
             schema = pa.schema([pa.field("doc_id", batch.schema.field(0).type), pa.field("ids", pa.binary())])
             yield from record_batches(((i, bpe.encode(t or "")) for i, t in column_rows(iter([batch]))), schema)
@@ -255,7 +258,7 @@ def decode_documents(encoded: DataFrame, path: str, id_col: str = "doc_id", ids_
     key = encoded.schema[id_col].dataType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = worker_cached(shared.value, "bpe", lambda s: BacktrackingBpe(s["spec"]))
+        bpe = worker_cached(shared.value, "table", lambda s: TokenTable(json.loads(s["spec"])))
         for batch in batches:
             schema = pa.schema([pa.field("doc_id", batch.schema.field(0).type), pa.field("ids", pa.binary()),
                                 pa.field("text", pa.string())])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
@@ -33,7 +34,7 @@ def ids_of(raw: bytes) -> list[int]:
 
 
 def test_random_texts_encode_as_the_library_does(tokenizer):
-    encoder = bpe.BacktrackingBpe(tokenizer.to_str())
+    encoder = bpe.BacktrackingBpe(json.loads(tokenizer.to_str()))
     r = random.Random(1)
     alphabet = [*map(chr, range(32, 127)), *"äöüßñé日本語😀՘ \x85\x1c\n\t\r", "<|endoftext|>", " the", "ing", "   "]
     for _ in range(3000):
