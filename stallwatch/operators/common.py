@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Largest dimension table (rows) the library will hint as a broadcast side.
 BROADCAST_MAX_ROWS = 100_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -26,12 +27,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where an expensive input (parsed XML) feeds several branches of one
     job; the stored copy also cuts lineage, so a lost executor recomputes from
-    the checkpoint instead of from the raw records.
+    the checkpoint instead of from the raw records.  The shuffle files behind it
+    are no longer needed then and are freed at once, so a loop that stores its
+    state each round holds the shuffles of one round only.
     """
     from stallwatch.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    # Spark looks at this setting when a DataFrame is made, so only this one is affected.
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        stored = df.select("*")
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+    return stored.checkpoint(eager=True)
 
 
 def rank_within(df: DataFrame, partition_cols: list[str], order: list[Column],
