@@ -36,6 +36,8 @@ _RANDOM = np.random.default_rng(20240607)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MASKS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 FACTORS = _RANDOM.integers(0, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A block of sets that is compared in one go: 2 MB of codes a side, or a long text's set alone.
+BLOCK_SHINGLES, BLOCK_MEMBERS = 250_000, 1000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -97,26 +99,38 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each (key, text) row."""
+    """The shingle set of each (key, text) row, as sorted signed integers."""
     for batch in batches:
         schema = pa.schema([("id", batch.schema.field(0).type), ("shingles", pa.list_(pa.int64()))])
-        yield from record_batches(((k, shingle_set(t).view(np.int64)) for k, t in column_rows(iter([batch]))), schema)
+        yield from record_batches(((k, np.sort(shingle_set(t).view(np.int64))) for k, t in column_rows(iter([batch]))), schema)
 
 
 def similar_pairs(percent: int):
-    """Keep the pairs of (a, b, set of a, set of b) whose sets are similar enough."""
+    """The pairs of one block whose sets are similar enough.
 
-    def sets(column: pa.ListArray) -> Iterator[np.ndarray]:
-        values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-        return (values[i:j] for i, j in zip(ends, ends[1:]))
+    A row holds an id, its set, and the ids in the same block to compare it with.
+    """
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(sets(batch.column(2)), sets(batch.column(3))):
-                union = len(np.unique(np.concatenate([x, y])))
-                kept.append(100 * (len(x) + len(y) - union) >= percent * union)
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+    def keep(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids = block.column("id").to_pylist()
+        others = block.column("others").to_pylist()
+        values = block.column("shingles").combine_chunks()
+        flat, ends = values.values.to_numpy(), values.offsets.to_numpy()
+        sets = {key: flat[i:j] for key, i, j in zip(ids, ends, ends[1:])}
+        pairs = []
+        for key, partners in zip(ids, others):
+            if not partners:
+                continue
+            own, held = sets[key], [sets[other] for other in partners]
+            sizes = np.array([len(h) for h in held])
+            every = np.concatenate(held)
+            found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+            shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+            similar = 100 * shared >= percent * (len(own) + sizes - shared)
+            pairs += [(key, partners[i]) for i in np.flatnonzero(similar)]
+        kind = block.schema.field("id").type
+        return pa.table({"a": pa.array([x for x, _ in pairs], kind), "b": pa.array([y for _, y in pairs], kind)})
 
     return keep
 
@@ -147,23 +161,41 @@ def agreeing(x: str, y: str) -> Column:
     return F.lit(COORDINATES) - reduce(Column.__add__, differing)
 
 
-def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    both = (pairs.distinct().join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
-            .select("a", "b", "shingles_a", "shingles_b"))
-    kind = pairs.schema["a"].dataType.simpleString()
-    return both.mapInArrow(similar_pairs(percent), f"a {kind}, b {kind}")
+def block_counts(members: DataFrame, name: str) -> DataFrame:
+    """Into how many blocks to divide the members of each family, so that the sets of one fit in memory."""
+    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("id") / BLOCK_MEMBERS))
+    return members.select("family", "id", "n_shingles").distinct().groupBy("family").agg(blocks.alias(name))
 
 
 def open_pairs(members: DataFrame, others: DataFrame, least_matches: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` under a posting that aren't linked yet and that sizes and signatures allow to be similar."""
-    others = others.select("posting", F.col("id").alias("x"), F.col("n_shingles").alias("n"),
-                           F.col("component").alias("label"), F.col("codes").alias("own_codes"))
+    """``(family, row, column, id, others)``: whom to compare, by blocks of the two sides of a family.
+
+    Pairs share a posting, aren't linked yet, and sizes and signatures allow them to be similar.
+    """
+    counts = block_counts(others, "rows").join(block_counts(members, "columns"), "family")
+    others = others.join(counts, "family").select(
+        F.col("posting").alias("under"), F.col("id").alias("x"), F.col("n_shingles").alias("n"),
+        F.col("component").alias("label"), F.col("codes").alias("own_codes"), "rows", "columns")
     sizes = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
-    held = others.join(members.withColumnRenamed("posting", "under"),
-                       (F.col("posting") == F.col("under")) & (F.col("label") != F.col("component")) & sizes
+    held = others.join(members, (F.col("posting") == F.col("under")) & (F.col("label") != F.col("component")) & sizes
                        & (agreeing("own_codes", "codes") >= least_matches))
-    return held.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+    return held.groupBy("family", F.pmod(F.xxhash64("x"), "rows").alias("row"),
+                        F.pmod(F.xxhash64("id"), "columns").alias("column"), F.col("x").alias("key")).agg(
+        F.collect_set("id").alias("others")).withColumnRenamed("key", "id")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links ``(a, b)`` among ``open_pairs``, confirmed on the full sets.
+
+    Each block gets the set of a member once, however many pairs it is in.
+    """
+    pairs = materialize(pairs)
+    block = ["family", "row", "column"]
+    partners = pairs.select(*block, F.explode("others").alias("id")).distinct()
+    rows = pairs.unionByName(partners, allowMissingColumns=True)
+    kind = pairs.schema["id"].dataType.simpleString()
+    return (rows.join(sets, "id").select(*block, "id", "others", "shingles").groupBy(*block)
+            .applyInArrow(similar_pairs(percent), f"a {kind}, b {kind}"))
 
 
 def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int,
@@ -190,16 +222,16 @@ def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_m
         if not unsettled_pairs:
             return labels
         last = unsettled_pairs <= 4 * size or not merged
-        unsettled = held.join(totals.select("posting", "largest"), "posting").join(codes, "id")
+        unsettled = held.join(totals.select("posting", F.col("largest").alias("family")), "posting").join(codes, "id")
         if last:
             # Of two members with different labels, one at least is outside the largest component.
-            pairs = open_pairs(unsettled, unsettled.filter(F.col("component") != F.col("largest")), least_matches, percent)
+            pairs = open_pairs(unsettled, unsettled.filter(F.col("component") != F.col("family")), least_matches, percent)
         else:
             # A dozen orders at a time: enough for a large group to find its links, few enough pairs to test.
             order = F.xxhash64("id", F.col("posting") % 12, F.lit(step)) if step else F.lit(0)
-            centres = unsettled.groupBy("posting").agg(
+            centres = unsettled.groupBy("posting", "family").agg(
                 F.min(F.struct(order, "id", "n_shingles", "component")).alias("first")).select(
-                "posting", "first.id", "first.n_shingles", "first.component").join(codes, "id")
+                "posting", "family", "first.id", "first.n_shingles", "first.component").join(codes, "id")
             pairs = open_pairs(unsettled, centres, least_matches, percent)
         found = materialize(confirmed_links(pairs, sets, percent))
         merged = found.limit(1).count() > 0
