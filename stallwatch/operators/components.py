@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, functions as F
 from stallwatch.operators.common import materialize
 
 
+def is_settled(links: DataFrame) -> bool:
+    """Whether every ``node`` has one link only and no ``root`` has a link of its own."""
+    ends = links.select("node", F.lit(1).alias("links"), F.lit(0).alias("held")).union(
+        links.select("root", F.lit(0), F.lit(1)))
+    open_nodes = ends.groupBy("node").agg(F.sum("links").alias("links"), F.max("held").alias("held")).filter(
+        "links > 1 or (links = 1 and held = 1)")
+    return open_nodes.isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)`` for every node with an edge; the component is its smallest node.
 
-    Alternates two steps until the edges stop changing: every node links its
-    larger neighbours, then its smaller ones, to the smallest node it knows.
+    Alternates two steps: every node links its larger neighbours, then its
+    smaller ones, to the smallest node it knows.  It ends when every node has
+    one link, to a node that has none itself: the smallest of its component.
     The distance to a component's smallest node shrinks by a factor each round,
     so long chains need few rounds, and no neighbourhood is held in one task.
     Edges are stored after each round, which keeps lineage short.  Nodes may be
@@ -20,8 +30,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     low, high = F.least(F.col(a), F.col(b)), F.greatest(F.col(a), F.col(b))
     kept = edges.filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
     current = materialize(kept.select(high.alias("node"), low.alias("root")).distinct())
-    state = None
-    while True:
+    while not is_settled(current):
         both = current.union(current.select("root", "node")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("root")).withColumn("root", F.least("node", "root"))
         # Larger neighbours link to the smallest node in the neighbourhood.
@@ -32,10 +41,6 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         smaller = (larger.join(smallest, "node").filter(F.col("root") != F.col("least"))
                    .select(F.col("root").alias("node"), F.col("least").alias("root")))
         current = materialize(smaller.union(smallest.toDF("node", "root")).distinct())
-        summary = current.agg(F.count("node"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if summary == state:
-            break
-        state = summary
     return current.select("node", F.col("root").alias("component")).union(
         current.select(F.col("root").alias("node"), F.col("root").alias("component")).distinct())
 
