@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
 
-from stallwatch.operators.history import assign_ids, incremental_batch, merge_history
-from stallwatch.operators.parsing import quarantine_bad_records
-from stallwatch.plans.capture import capture_outputs, spread_for_parsing
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from stallwatch.operators.history import assign_ids, incremental_batch, landed_by, merge_history
+from stallwatch.plans.capture import capture_outputs
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import checkpoint_root
 from stallwatch.sources.history import append_history, read_history, write_history
 
 
-def write_quarantine(records: DataFrame, path: str) -> None:
-    """Write the rejected records with their reasons; bad records never stop a load."""
-    quarantine_bad_records(spread_for_parsing(records)).write.mode("append").parquet(path)
+REJECT_KEY = ["file_name", "file_offset"]
+
+
+def append_rejects(rejects: DataFrame, path: str) -> None:
+    """Append rejected records to the quarantine table at ``path``, each record once over all runs."""
+    spark = rejects.sparkSession
+    try:
+        known = spark.read.schema(rejects.schema).parquet(path).select(*REJECT_KEY)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        new = rejects
+    else:
+        same = reduce(Column.__and__, [rejects[c].eqNullSafe(known[c]) for c in REJECT_KEY])
+        new = fixed_batch(rejects.join(known, same, "left_anti"))
+    new.write.mode("append").parquet(path)
 
 
 def full_load(spark: SparkSession, records: DataFrame, servers: DataFrame, rules: DataFrame,
@@ -47,12 +62,13 @@ def ingest_run(spark: SparkSession, records: DataFrame, files: DataFrame, server
 
     Appends surviving timeouts newer than each server's cursor and not after
     the run time, from files landed by ``now_utc``; returns the appended rows.
-    A second run with the same inputs appends nothing, since every candidate
-    is then at or before the cursor.
+    Files that land later are not parsed.  A second run with the same inputs
+    appends nothing, since every candidate is then at or before the cursor, and
+    rejected records are quarantined once.
     """
-    out = capture_outputs(records, servers, rules)
+    out = capture_outputs(landed_by(records, files, now_utc), servers, rules)
     if quarantine_path:
-        out.quarantine.write.mode("append").parquet(quarantine_path)
+        append_rejects(out.quarantine, quarantine_path)
     history = read_history(spark, history_path)
     batch = fixed_batch(incremental_batch(out.surviving, files, history, servers, now_utc)
                         .select(*HISTORY_COLUMNS))
@@ -72,8 +88,3 @@ def merge_into_history(spark: SparkSession, source: DataFrame, history_path: str
     inserted = fixed_batch(merged.join(history.select("id"), "id", "left_anti"))
     append_history(inserted, history_path)
     return read_history(spark, history_path)
-
-
-def appended_rows(merged_or_batch: DataFrame) -> DataFrame:
-    """History columns of a batch, in stored order."""
-    return merged_or_batch.select(*HISTORY_COLUMNS).withColumn("id", F.col("id").cast("bigint"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stallwatch.operators.history import assign_ids, merge_history, with_continued_ids
 from stallwatch.plans.ingest import ingest_run, merge_into_history
+from stallwatch.scheduled import scheduled_run
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.sources.history import read_history, write_history
 from stallwatch.sources.tables import Tables
@@ -43,6 +44,32 @@ def test_incremental_run_appends_in_place_once(spark, data_root, tmp_path):
     assert read_history(spark, path).count() == before + n_added
 
 
+def test_consecutive_runs_report_on_separate_windows(spark, data_root, tmp_path):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    history, rejects = str(tmp_path / "history"), str(tmp_path / "rejects")
+    write_history(t.timeouts_history, history)
+
+    def run(name, now):
+        rows = scheduled_run(spark, t.xe_records, t.export_files, t.monitored_servers, t.timeout_exceptions, history,
+                             str(tmp_path / name), now, rejects, threshold=0, recipients="team@example.com")
+        return {r["server_name"]: r for r in rows.collect()}, spark.read.parquet(rejects)
+
+    first, early = run("first", "2025-11-01 00:00:00")
+    n_early = early.count()
+    second, late = run("second", "2025-12-06 00:00:00")
+    n_late = late.count()
+    assert sum(r["total_timeouts"] for r in first.values()) > 0 and sum(r["total_timeouts"] for r in second.values()) > 0
+    for server, row in second.items():
+        if first[server]["total_timeouts"]:
+            assert row["window_start"] > first[server]["window_start"]
+        assert row["alert"] == (row["total_timeouts"] > 0)
+    assert spark.read.parquet(str(tmp_path / "second/outbox")).filter("recipients != 'team@example.com'").isEmpty()
+
+    third, again = run("third", "2025-12-06 00:00:00")
+    assert sum(r["total_timeouts"] for r in third.values()) == 0
+    assert 0 < n_early <= n_late == again.count() == again.select("file_name", "file_offset").distinct().count()
+
+
 def test_merge_is_idempotent_in_place(spark, data_root, tmp_path):
     from stallwatch.plans.capture import surviving_timeouts
     tables = f"{data_root}/sf0.01"
