@@ -198,6 +198,12 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .applyInArrow(similar_pairs(percent), f"a {kind}, b {kind}"))
 
 
+def stored_by_id(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in partitions by id, so that later joins on it need not shuffle them again."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))
+
+
 def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int,
                  percent: int) -> DataFrame:
     """``(id, component)`` of the classes that have postings, over all links between them.
@@ -205,11 +211,11 @@ def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_m
     Comparing all pairs under a posting would be quadratic in its size.  While
     more pairs than a few per posting are still open, each posting compares its
     members with one of them only, another one each time; members that this
-    links need no comparison any more.  The pairs left open are then compared
-    one by one, so no link is missed.
+    links need no comparison any more.  Once that settles less than a tenth of
+    the open pairs, those left are compared one by one, so no link is missed.
     """
-    labels = materialize(postings.select("id").distinct().withColumn("component", F.col("id")))
-    links, step, merged = None, 0, True
+    labels = stored_by_id(postings.select("id").distinct().withColumn("component", F.col("id")))
+    links, step, before = None, 0, None
     size = postings.count()
     while True:
         held = materialize(postings.join(labels, "id"))
@@ -221,7 +227,7 @@ def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_m
         unsettled_pairs = totals.agg(F.sum((F.col("members") * F.col("members") - F.col("settled")) / 2)).first()[0] or 0
         if not unsettled_pairs:
             return labels
-        last = unsettled_pairs <= 4 * size or not merged
+        last = unsettled_pairs <= 4 * size or (before is not None and unsettled_pairs > 0.9 * before)
         unsettled = held.join(totals.select("posting", F.col("largest").alias("family")), "posting").join(codes, "id")
         if last:
             # Of two members with different labels, one at least is outside the largest component.
@@ -234,15 +240,14 @@ def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_m
                 "posting", "family", "first.id", "first.n_shingles", "first.component").join(codes, "id")
             pairs = open_pairs(unsettled, centres, least_matches, percent)
         found = materialize(confirmed_links(pairs, sets, percent))
-        merged = found.limit(1).count() > 0
-        if merged:
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             joined = connected_components(links).toDF("id", "joined")
-            labels = materialize(labels.join(joined, "id", "left")
-                                 .select("id", F.coalesce("joined", "component").alias("component")))
+            labels = stored_by_id(labels.join(joined, "id", "left")
+                                  .select("id", F.coalesce("joined", "component").alias("component")))
         if last:
             return labels
-        step += 1
+        step, before = step + 1, unsettled_pairs
 
 
 def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_MATCHES, id_col: str = "doc_id",
@@ -267,10 +272,10 @@ def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_M
     classes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("id")))
     signatures = (filled.join(classes, same).filter("doc_id = id").select("id", "n_shingles", "signature")
                   .dropDuplicates(["id"]))
-    postings = materialize(rare_postings(signatures, least_matches))
+    postings = stored_by_id(rare_postings(signatures, least_matches))
     compared = postings.select("id").distinct()
-    codes = materialize(signatures.join(compared, "id").select("id", agreement_codes(F.col("signature")).alias("codes")))
-    sets = materialize(texts.join(compared.toDF("doc_id"), "doc_id").select("doc_id", "text")
+    codes = stored_by_id(signatures.join(compared, "id").select("id", agreement_codes(F.col("signature")).alias("codes")))
+    sets = stored_by_id(texts.join(compared.toDF("doc_id"), "doc_id").select("doc_id", "text")
                        .dropDuplicates(["doc_id"]).mapInArrow(full_sets, f"id {key}, shingles array<bigint>"))
     labels = link_classes(postings, codes, sets, least_matches, percent)
     groups = classes.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
