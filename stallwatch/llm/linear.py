@@ -17,6 +17,13 @@ class FeatureRows:
         self.lengths = np.array([len(r) for r in rows], dtype=np.int64)
         self.ends = np.cumsum(self.lengths)
 
+    @classmethod
+    def joined(cls, index: np.ndarray, lengths: np.ndarray) -> "FeatureRows":
+        """Rows from arrays that hold them end to end already."""
+        rows = cls([])
+        rows.index, rows.lengths, rows.ends = index, lengths, np.cumsum(lengths)
+        return rows
+
     def __len__(self) -> int:
         return len(self.lengths)
 
@@ -24,7 +31,7 @@ class FeatureRows:
         return self.index[self.ends[i] - self.lengths[i]:self.ends[i]]
 
     def pick(self, chosen: np.ndarray) -> "FeatureRows":
-        return FeatureRows([self.row(i) for i in np.flatnonzero(chosen)])
+        return FeatureRows.joined(self.index[np.repeat(chosen, self.lengths)], self.lengths[chosen])
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """Each row's sum of weights."""
@@ -115,5 +122,7 @@ def feature_sample(sample: DataFrame, features: Callable[[str], np.ndarray], col
     key = sample.schema["id"].dataType.simpleString()
     found = (sample.select("id", "text", *columns).mapInArrow(extract, f"id {key}, features array<int>, {kinds}")
              .toArrow().sort_by("id"))
-    return (FeatureRows([np.array(x, dtype=np.int64) for x in found["features"].to_pylist()]),
-            [found[c].to_numpy() for c in columns])
+    lists = found["features"].combine_chunks()
+    rows = FeatureRows.joined(lists.flatten().to_numpy().astype(np.int64),
+                              lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    return rows, [found[c].to_numpy() for c in columns]
