@@ -1,11 +1,10 @@
-"""Near-duplicate batch texts: MinHash signatures, LSH bands and linked groups.
+"""Near-duplicate batch texts: groups of statement shapes whose word sequences largely agree.
 
 Batch texts that differ beyond literal values (an extra column, a different
 comment, a reordered IN list) are grouped by the similarity of their token
-shingles.  Each distinct text gets a MinHash signature computed with built-in
-hash functions; texts sharing any band of the signature land in the same
-bucket, and groups are the connected components of the text-bucket graph.
-No pairs of texts are ever enumerated.
+shingles.  Pairs of shapes are linked only once their full shingle sets are
+found to be similar enough, and groups are the connected components of these
+links, so shapes that merely share common phrases stay apart.
 """
 
 from __future__ import annotations
@@ -13,14 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from stallwatch.operators.analysis import fingerprint
-from stallwatch.operators.components import hub_components
-from stallwatch.session import checkpoint_root
+from stallwatch.operators.common import materialize
 
-# 16 bands of 4 hashes: texts with Jaccard similarity s share a band with
-# probability 1 - (1 - s^4)^16 (about 0.5 at s = 0.5, 0.99 at s = 0.75).
-BANDS = 16
-ROWS_PER_BAND = 4
-SHINGLE_TOKENS = 3
+# Shapes are near copies if their sets of five-word shingles have at least this share in common.
+LEAST_PERCENT = 75
 
 
 def tokens(text: Column) -> Column:
@@ -28,36 +23,6 @@ def tokens(text: Column) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{N}_?@#$.]+"), lambda t: t != "")
 
 
-def shingles(toks: Column, width: int = SHINGLE_TOKENS) -> Column:
-    """Token n-grams of a token array column (the whole list when shorter).
-
-    ``toks`` must be a plain column: it is referenced once per n-gram.
-    """
-    n = F.size(toks)
-    grams = F.transform(F.sequence(F.lit(0), n - width),
-                        lambda i: F.array_join(F.slice(toks, i + 1, width), " "))
-    return F.when(n >= width, grams).otherwise(F.array(F.array_join(toks, " ")))
-
-
-def minhash_bands(df: DataFrame, id_col: str, text_col: str, bands: int = BANDS,
-                  rows: int = ROWS_PER_BAND) -> DataFrame:
-    """One row per (id, band) with the band's hash of the MinHash signature of the text's shingles.
-
-    Shingles are exploded into rows and each of the ``bands * rows`` seeded
-    hashes is a plain generated-code column; the signature is a hash
-    aggregation of their minima per id (partial minima per task first), so
-    long texts and repeated ids cost no more than their shingles.
-    """
-    # The generator stores each text's tokens once; n-grams then slice that array.
-    toks = df.select(id_col, F.inline(F.array(F.struct(tokens(F.col(text_col)).alias("_t")))))
-    sh = toks.select(id_col, F.explode(shingles(F.col("_t"))).alias("_s"))
-    seeds = range(bands * rows)
-    sig = sh.groupBy(id_col).agg(*[F.min(F.xxhash64(F.lit(j), F.col("_s"))).alias(f"_h{j}") for j in seeds])
-    band_hashes = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"_h{b * rows + i}") for i in range(rows)])
-                            for b in range(bands)])
-    return sig.select(id_col, F.posexplode(band_hashes).alias("_band", "_bucket"))
-
-
 def near_duplicate_batches(events: DataFrame) -> DataFrame:
     """Groups of two or more distinct timed-out batch texts that are near copies.
 
@@ -65,19 +30,22 @@ def near_duplicate_batches(events: DataFrame) -> DataFrame:
     the group), the text, its shape and timeouts, and the group's number of
     texts and timeouts.
     """
-    texts = (events.filter((F.col("query_type") == "batch") & F.col("sql_text").isNotNull())
-             .groupBy("sql_text").agg(F.count(F.lit(1)).alias("n_timeouts"))
-             .withColumn("shape", fingerprint(F.col("sql_text"))))
-    checkpoint_root(events.sparkSession)
-    texts = texts.checkpoint(eager=True)
-    # Texts with the same shape have the same shingles and bands, so the graph
-    # is built over distinct shapes and texts inherit their shape's group.
-    shapes = texts.select("shape").distinct()
-    banded = minhash_bands(shapes, "shape", "shape").withColumn("_label", F.col("shape"))
-    comps = hub_components(banded, ["shape"], ["_band", "_bucket"], "_label")
-    members = texts.join(comps, "shape")
-    groups = (members.groupBy("component")
-              .agg(F.count(F.lit(1)).alias("group_texts"), F.sum("n_timeouts").alias("group_timeouts")))
-    return (members.join(groups, "component").filter(F.col("group_texts") >= 2)
-            .select(F.col("component").alias("group_key"), "sql_text", "shape", "n_timeouts",
-                    "group_texts", "group_timeouts"))
+    # Only this query needs the training-data package.
+    from stallwatch.llm.near_copies import near_copies
+
+    texts = materialize(events.filter((F.col("query_type") == "batch") & F.col("sql_text").isNotNull())
+                        .groupBy("sql_text").agg(F.count(F.lit(1)).alias("n_timeouts"))
+                        .withColumn("shape", fingerprint(F.col("sql_text"))))
+    # Texts with the same shape have the same shingles, so distinct shapes are
+    # compared and texts inherit their shape's group.  Storing keeps the ids stable.
+    shapes = materialize(texts.select("shape").distinct().withColumn("id", F.monotonically_increasing_id()))
+    words = shapes.select("id", F.array_join(tokens(F.col("shape")), " ").alias("words"))
+    linked = near_copies(words, percent=LEAST_PERCENT, id_col="id", text_col="words")
+    placed = materialize(shapes.join(linked.select(F.col("doc_id").alias("id"), "component_id"), "id"))
+    names = placed.groupBy("component_id").agg(F.min("shape").alias("group_key"))
+    members = texts.join(placed, "shape")
+    groups = (members.groupBy("component_id")
+              .agg(F.count(F.lit(1)).alias("group_texts"), F.sum("n_timeouts").alias("group_timeouts"))
+              .filter(F.col("group_texts") >= 2))
+    return (members.join(groups.join(names, "component_id"), "component_id")
+            .select("group_key", "sql_text", "shape", "n_timeouts", "group_texts", "group_timeouts"))

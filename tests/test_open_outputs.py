@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from random import Random
 
 from pyspark.sql import functions as F
 
 from stallwatch.jobs import analysis, reports
 from stallwatch.operators.analysis import fingerprint
+from stallwatch.operators.similarity import near_duplicate_batches
 from stallwatch.plans.capture import surviving_timeouts
 from stallwatch.sources.tables import Tables
 
@@ -83,6 +85,19 @@ def test_near_duplicates_group_equal_shapes(spark, data_root):
     assert {r["shape"] for r in shapes} <= grouped
 
 
+def test_near_duplicates_keep_unrelated_statements_apart(spark):
+    # Made-up statements: all share a long phrase, which is under half of each.
+    r = Random(8)
+    name = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    phrase = " ".join(name() for _ in range(20))
+    apart = [f"select {phrase} from {' '.join(name() for _ in range(24))}" for _ in range(40)]
+    copies = [apart[0] + " option", apart[0] + " where x = 1", apart[0] + " where x = 2"]
+    rows = [("batch", text) for text in [*apart, *copies, copies[0]]] + [("rpc", apart[1] + " x"), ("batch", None)]
+    out = near_duplicate_batches(spark.createDataFrame(rows, "query_type string, sql_text string")).collect()
+    assert {row.sql_text: row.n_timeouts for row in out} == {apart[0]: 1, copies[0]: 2, copies[1]: 1, copies[2]: 1}
+    assert {(row.group_key, row.group_texts, row.group_timeouts) for row in out} == {(apart[0], 4, 5)}
+
+
 def test_clusters_and_forecast_shapes(spark, data_root):
     clusters = analysis.statement_clusters(spark, f"{data_root}/sf0.01").collect()
     assert clusters and {r["cluster"] for r in clusters} <= {0, 1, 2, 3}
