@@ -116,10 +116,13 @@ def nearest_by_multi_index(queries: DataFrame, base: DataFrame, k: int, id_col:
     several.  A query is sent only to shelves with a cell that it visits.
 
     All vectors must have the length that most of them have; others take no
-    part.  :func:`~stallwatch.llm.vectors.usable_vectors` states the other rules.
+    part.  Neither do vectors whose components are all zero: they have no
+    direction, so nothing is near them.
+    :func:`~stallwatch.llm.vectors.usable_vectors` states the other rules.
     An empty ``base`` or no queries give no rows.
     """
-    held, asked = usable_vectors(base, id_col, vector_col), usable_vectors(queries, id_col, vector_col)
+    directed = F.exists(vector_col, lambda x: x != 0)
+    held, asked = (usable_vectors(df.filter(directed), id_col, vector_col) for df in (base, queries))
     lengths = held.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width, total = (lengths["width"], lengths["count"]) if lengths else (0, 0)
     held, asked = (df.filter(F.size("vector") == width) for df in (held, asked))

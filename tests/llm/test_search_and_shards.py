@@ -64,6 +64,14 @@ def test_multi_index_recall(table, vectors):
     assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.9
 
 
+def test_zero_vectors_are_neither_queries_nor_neighbours(spark):
+    rows = [(0, [1.0, 1.0]), (1, [-1.0, -1.0]), (2, [-2.0, -1.0]), (3, [0.0, 0.0]), (4, [0.0, -0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    assert lists(nearest_by_multi_index(table.filter("vec_id in (0, 3)"), table, 2)) == {0: [1, 2]}
+    zeros = table.filter("vec_id > 2")
+    assert nearest_by_multi_index(zeros, table, 2).count() == nearest_by_multi_index(table, zeros, 2).count() == 0
+
+
 def test_cells_come_in_order_of_distance():
     first, second = np.random.default_rng(1).random((2, 9))
     sums = [first[i] + second[j] for i, j in cells_by_distance(first, second)]
