@@ -19,9 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-# Comments, elements whose text is never shown, declarations, tags, and a tag cut off by the end of the page.
+# Comments, drawings that end in their own tag, elements whose text is never shown, declarations, tags, and a tag cut
+# off by the end of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|title|textarea|template|noscript|iframe|svg|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))",

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallwatch.llm.html_text import extract_main_text
+from stallwatch.llm.html_text import extract_main_text, parse_page
 from stallwatch.llm.near_copies import near_copies
 from stallwatch.llm.quality import fit_quality, score_documents
 from stallwatch.llm.toxicity import fit_toxicity, score_documents as toxicity_scores
@@ -94,3 +94,9 @@ def test_main_text_of_pages(spark):
                               spark.createDataFrame([(t,) for t in train], "html string")).collect()
     want = "A & B\n\nonetwo three four\n\nfive <six>"
     assert sorted((r.page_id, r.text) for r in found) == [(1, want), (2, ""), (3, ""), (4, want), (4, want)]
+
+
+def test_text_after_inline_drawings_is_kept():
+    page = ('<p>one <svg class="i"/> two</p><svg a="/>" b=\'>\' /><p>three<SVG/> <svg width="1"><path d="M0"/><text>no</text>'
+            '</svg>four</p><svg><svg/>no</svg><p>five</p><svg a="/">no')
+    assert [text for _, text in parse_page(page).blocks] == ["one two", "three four", "five"]
