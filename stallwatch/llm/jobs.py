@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stallwatch.llm import (bpe, exact_search, fit_packing, multi_index, near_copies, quality, sharding, slack_packing,
-                            toxicity)
+from stallwatch.llm import (bpe, exact_search, fit_packing, manifest, multi_index, near_copies, quality, secret_scan,
+                            sharding, slack_packing, toxicity, whitening)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,39 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents, and which document of each group to keep."""
     return near_copies.near_copies(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components, scaled to unit variance."""
+    return whitening.whiten_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents, checked against a copy in which some texts have lost their capitals.
+
+    The copy stands for data that was altered on its way.  A fifth of the
+    documents, by the checksum of the id, are altered; each is found by its proof
+    unless its text had no capitals.
+    """
+    docs = table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    digest = lambda text: manifest.record_digest([*map(F.col, columns), text])
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.translate("text", capitals, capitals.lower())
+    leaves = docs.select("source", "doc_id", digest(F.col("text")).alias("leaf"),
+                         F.when(held_out(F.col("doc_id")), digest(altered)).alias("received"))
+    proofs = manifest.merkle_manifest(leaves, carry=("received",))
+    folded = proofs.withColumn("folded_root", manifest.folded_root(F.coalesce("received", "leaf"), F.col("before"), F.col("after")))
+    return folded.select("doc_id", "leaf", "subroot", "root",
+                         manifest.proof_digest(F.col("before"), F.col("after")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def secret_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known format, where, and where guarded values are."""
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "value")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
