@@ -1,16 +1,20 @@
 """Near-duplicate documents by an inverted join over the coordinates of MinHash signatures.
 
 Texts with the same set of word shingles form a class, and one document stands
-for it.  A class is posted under each (coordinate, value) pair of its signature.
-Two classes are compared if they agree in enough coordinates:
+for it.  A class is posted under each (coordinate, value) pair of its signature:
 
 - a pair that occurs once can't match anything and is dropped;
 - of the others only a class's rarest ones are posted.  Classes that agree in
   ``least_matches`` coordinates always share one of those, while coordinates
-  that half the corpus has, say from a common passage, are hardly ever posted;
-- classes that are linked already, directly or through others, are skipped.
+  that half the corpus has, say from a common passage, are hardly ever posted.
 
-Each remaining pair is confirmed on the full shingle sets.
+Short postings are merged: all their classes are compared.  Long ones are
+skipped, but for comparing each class with the most typical one.  That links
+most of a large group.  The few that stay apart from it are looked up by their
+rarest shingles, which sets that are similar enough always share.  So work
+grows with the number of copies, not with its square.
+
+Each pair is tested on the signatures and confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,8 +40,10 @@ _RANDOM = np.random.default_rng(20240607)
 BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MASKS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 FACTORS = _RANDOM.integers(0, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# A block of sets that is compared in one go: 2 MB of codes a side, or a long text's set alone.
-BLOCK_SHINGLES, BLOCK_MEMBERS = 250_000, 1000
+# Postings with more classes than this are skipped.
+LONGEST_MERGED = 16
+# So many pairs with the same class are tested by one task.
+PAIRS_A_TASK = 1000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -99,52 +105,31 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each (key, text) row, as sorted signed integers."""
+    """The shingle set of each (key, text) row as signed integers, and the first half of its code."""
     for batch in batches:
-        schema = pa.schema([("id", batch.schema.field(0).type), ("shingles", pa.list_(pa.int64()))])
-        yield from record_batches(((k, np.sort(shingle_set(t).view(np.int64))) for k, t in column_rows(iter([batch]))), schema)
-
-
-def similar_pairs(percent: int):
-    """The pairs of one block whose sets are similar enough.
+        schema = pa.schema([("doc_id", batch.schema.field(0).type), ("code", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
-    A row holds an id, its set, and the ids in the same block to compare it with.
-    """
+        def rows() -> Iterator[tuple]:
+            for key, text in column_rows(iter([batch])):
+                shingles = shingle_set(text)
+                yield key, scramble(shingles ^ BASE).sum(dtype=np.uint64).astype(np.int64), shingles.view(np.int64)
 
-    def keep(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        ids = block.column("id").to_pylist()
-        others = block.column("others").to_pylist()
-        values = block.column("shingles").combine_chunks()
-        flat, ends = values.values.to_numpy(), values.offsets.to_numpy()
-        sets = {key: flat[i:j] for key, i, j in zip(ids, ends, ends[1:])}
-        pairs = []
-        for key, partners in zip(ids, others):
-            if not partners:
-                continue
-            own, held = sets[key], [sets[other] for other in partners]
-            sizes = np.array([len(h) for h in held])
-            every = np.concatenate(held)
-            found = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
-            shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
-            similar = 100 * shared >= percent * (len(own) + sizes - shared)
-            pairs += [(key, partners[i]) for i in np.flatnonzero(similar)]
-        kind = block.schema.field("id").type
-        return pa.table({"a": pa.array([x for x, _ in pairs], kind), "b": pa.array([y for _, y in pairs], kind)})
-
-    return keep
+        yield from record_batches(rows(), schema)
 
 
 def rare_postings(classes: DataFrame, least_matches: int) -> DataFrame:
-    """``(id, n_shingles, posting)``: each class under its rarest coordinate values that others have too."""
-    coordinates = classes.select("id", "n_shingles", F.posexplode("signature").alias("at", "value"))
-    posted = coordinates.select("id", "n_shingles", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("posting"))
+    """``(id, posting, typical)``: each class under its rarest coordinate values that others have too.
+
+    ``typical`` is larger the more classes share a class's coordinates.
+    """
+    coordinates = classes.select("id", F.posexplode("signature").alias("at", "value"))
+    posted = coordinates.select("id", (F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("value")).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("id").alias("n")).filter("n > 1")
     own = Window.partitionBy("id")
     ranked = posted.join(shared, "posting").select(
-        "id", "n_shingles", "posting", F.row_number().over(own.orderBy("n", "posting")).alias("rank"),
-        F.count("posting").over(own).alias("shared"))
-    return ranked.filter(F.col("rank") <= F.col("shared") - (least_matches - 1)).select("id", "n_shingles", "posting")
+        "id", "posting", F.row_number().over(own.orderBy("n", "posting")).alias("rank"),
+        F.count("posting").over(own).alias("shared"), F.sum(F.log("n")).over(own).alias("typical"))
+    return ranked.filter(F.col("rank") <= F.col("shared") - (least_matches - 1)).select("id", "posting", "typical")
 
 
 def agreement_codes(signature: Column) -> Column:
@@ -161,93 +146,102 @@ def agreeing(x: str, y: str) -> Column:
     return F.lit(COORDINATES) - reduce(Column.__add__, differing)
 
 
-def block_counts(members: DataFrame, name: str) -> DataFrame:
-    """Into how many blocks to divide the members of each family, so that the sets of one fit in memory."""
-    blocks = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("id") / BLOCK_MEMBERS))
-    return members.select("family", "id", "n_shingles").distinct().groupBy("family").agg(blocks.alias(name))
-
-
-def open_pairs(members: DataFrame, others: DataFrame, least_matches: int, percent: int) -> DataFrame:
-    """``(family, row, column, id, others)``: whom to compare, by blocks of the two sides of a family.
-
-    Pairs share a posting, aren't linked yet, and sizes and signatures allow them to be similar.
-    """
-    counts = block_counts(others, "rows").join(block_counts(members, "columns"), "family")
-    others = others.join(counts, "family").select(
-        F.col("posting").alias("under"), F.col("id").alias("x"), F.col("n_shingles").alias("n"),
-        F.col("component").alias("label"), F.col("codes").alias("own_codes"), "rows", "columns")
-    sizes = 100 * F.least("n", "n_shingles") >= percent * F.greatest("n", "n_shingles")
-    held = others.join(members, (F.col("posting") == F.col("under")) & (F.col("label") != F.col("component")) & sizes
-                       & (agreeing("own_codes", "codes") >= least_matches))
-    return held.groupBy("family", F.pmod(F.xxhash64("x"), "rows").alias("row"),
-                        F.pmod(F.xxhash64("id"), "columns").alias("column"), F.col("x").alias("key")).agg(
-        F.collect_set("id").alias("others")).withColumnRenamed("key", "id")
-
-
-def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links ``(a, b)`` among ``open_pairs``, confirmed on the full sets.
-
-    Each block gets the set of a member once, however many pairs it is in.
-    """
-    pairs = materialize(pairs)
-    block = ["family", "row", "column"]
-    partners = pairs.select(*block, F.explode("others").alias("id")).distinct()
-    rows = pairs.unionByName(partners, allowMissingColumns=True)
-    kind = pairs.schema["id"].dataType.simpleString()
-    return (rows.join(sets, "id").select(*block, "id", "others", "shingles").groupBy(*block)
-            .applyInArrow(similar_pairs(percent), f"a {kind}, b {kind}"))
-
-
 def stored_by_id(rows: DataFrame) -> DataFrame:
     """``rows`` stored in partitions by id, so that later joins on it need not shuffle them again."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))
 
 
-def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int,
-                 percent: int) -> DataFrame:
-    """``(id, component)`` of the classes that have postings, over all links between them.
+def with_both_ends(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs ``(a, b)`` with columns of both classes, named ``a_...`` and ``b_...``.
 
-    Comparing all pairs under a posting would be quadratic in its size.  While
-    more pairs than a few per posting are still open, each posting compares its
-    members with one of them only, another one each time; members that this
-    links need no comparison any more.  Once that settles less than a tenth of
-    the open pairs, those left are compared one by one, so no link is missed.
+    A class that is in very many pairs, as ``b``, is copied to several tasks.
     """
-    labels = stored_by_id(postings.select("id").distinct().withColumn("component", F.col("id")))
-    links, step, before = None, 0, None
-    size = postings.count()
-    while True:
-        held = materialize(postings.join(labels, "id"))
-        by_label = held.groupBy("posting", "component").agg(F.count("id").alias("n"))
-        totals = by_label.groupBy("posting").agg(
-            F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("settled"),
-            F.max(F.struct("n", "component"))["component"].alias("largest"))
-        totals = materialize(totals.filter(F.col("members") * F.col("members") > F.col("settled")))
-        unsettled_pairs = totals.agg(F.sum((F.col("members") * F.col("members") - F.col("settled")) / 2)).first()[0] or 0
-        if not unsettled_pairs:
-            return labels
-        last = unsettled_pairs <= 4 * size or (before is not None and unsettled_pairs > 0.9 * before)
-        unsettled = held.join(totals.select("posting", F.col("largest").alias("family")), "posting").join(codes, "id")
-        if last:
-            # Of two members with different labels, one at least is outside the largest component.
-            pairs = open_pairs(unsettled, unsettled.filter(F.col("component") != F.col("family")), least_matches, percent)
-        else:
-            # A dozen orders at a time: enough for a large group to find its links, few enough pairs to test.
-            order = F.xxhash64("id", F.col("posting") % 12, F.lit(step)) if step else F.lit(0)
-            centres = unsettled.groupBy("posting", "family").agg(
-                F.min(F.struct(order, "id", "n_shingles", "component")).alias("first")).select(
-                "posting", "family", "first.id", "first.n_shingles", "first.component").join(codes, "id")
-            pairs = open_pairs(unsettled, centres, least_matches, percent)
-        found = materialize(confirmed_links(pairs, sets, percent))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            joined = connected_components(links).toDF("id", "joined")
-            labels = stored_by_id(labels.join(joined, "id", "left")
-                                  .select("id", F.coalesce("joined", "component").alias("component")))
-        if last:
-            return labels
-        step, before = step + 1, unsettled_pairs
+    many = pairs.groupBy("b").agg(F.expr(f"count(a) div {PAIRS_A_TASK}").alias("more")).filter("more > 0")
+    dealt = pairs.join(many, "b", "left").select("*", F.pmod(F.xxhash64("a"), F.coalesce("more", F.lit(0)) + 1).alias("task"))
+    first = table.select(F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in columns])
+    second = table.join(many.withColumnRenamed("b", "id"), "id", "left").select(
+        F.col("id").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("more", F.lit(0)))).alias("task"),
+        *[F.col(c).alias(f"b_{c}") for c in columns])
+    return dealt.drop("more").join(first, "a").join(second, ["b", "task"]).drop("task")
+
+
+def confirmed_links(pairs: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose signatures agree and whose full sets are similar enough."""
+    sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
+    likely = materialize(with_both_ends(pairs, codes, ["n_shingles", "codes"])
+                         .filter(sizes & (agreeing("a_codes", "b_codes") >= least_matches)).select("a", "b"))
+    both = with_both_ends(likely, sets, ["shingles"]).select(
+        "a", "b", F.size(F.array_intersect("a_shingles", "b_shingles")).alias("shared"),
+        (F.size("a_shingles") + F.size("b_shingles")).alias("sizes"))
+    return materialize(both.filter(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+
+
+def first_pairs(postings: DataFrame, heads: DataFrame) -> DataFrame:
+    """All pairs of the classes in short postings, and in long ones each class with the most typical one."""
+    short = postings.join(heads.filter(F.col("members") <= LONGEST_MERGED).select("posting"), "posting").select("posting", "id")
+    merged = (short.withColumnRenamed("id", "a").join(short.withColumnRenamed("id", "b"), "posting")
+              .filter(F.col("a") < F.col("b")).select("a", "b"))
+    long = postings.join(heads.filter(F.col("members") > LONGEST_MERGED), "posting")
+    return merged.union(long.filter(F.col("id") != F.col("head")).select("id", "head")).distinct()
+
+
+def size_class(n: Column) -> Column:
+    """A number for sizes that differ by a tenth at most."""
+    return F.floor(10 * F.log(n)).cast("int")
+
+
+def leftover_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes with different labels that may be similar, found by their rarest shingles.
+
+    ``apart`` has ``id`` and ``label``.  Shingles are ordered by rarity.  Two sets
+    have to share enough of them that the first shared one comes early in both;
+    how early depends on their sizes.  Of two labels under a shingle one is not
+    the most frequent there, so only those classes look for partners.
+    """
+    shingles = sets.join(apart, "id").select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("id").alias("holders")).filter("holders > 1")
+    own = Window.partitionBy("id")
+    placed = shingles.join(shared, "shingle").select(
+        "id", "label", "n", "shingle",
+        # Shingles that no other set has come first.
+        (F.col("n") - F.count("shingle").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))).alias("place"))
+    # Sets of a and b shingles are similar if they share percent / (100 + percent) * (a + b).
+    early = materialize(placed.filter(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n")))
+    counts = early.groupBy("shingle", "label").agg(F.count("id").alias("members"))
+    usual = counts.groupBy("shingle").agg(F.max(F.struct("members", "label"))["label"].alias("usual"), F.count("label").alias("labels"))
+    open_ones = early.join(usual.filter("labels > 1"), "shingle").select(
+        "*", (F.col("label") != F.col("usual")).alias("lone"), (F.col("n") - F.col("place") + 1).alias("rest"))
+    smaller = open_ones.filter((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).select(
+        "shingle", size_class(F.col("n")).alias("class"), F.col("id").alias("a"), F.col("label").alias("a_label"),
+        F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("lone").alias("a_lone"))
+    # The largest size of a smaller partner that what is left of this set allows.
+    most = F.least(F.col("n"), F.floor((100 + percent) * F.col("rest") / percent).cast("int") - F.col("n"))
+    least = F.ceil(percent * F.col("n") / 100).cast("int")
+    larger = open_ones.filter(most >= least).select(
+        "shingle", F.explode(F.sequence(size_class(least), size_class(most))).alias("class"), F.col("id").alias("b"),
+        F.col("label").alias("b_label"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("lone").alias("b_lone"))
+    fits = ((F.col("a_label") != F.col("b_label")) & (F.col("a_n") <= F.col("b_n"))
+            & ((100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))))
+    found = [a.join(b, ["shingle", "class"]).filter(fits).select("a", "b")
+             for a, b in ((smaller.filter("a_lone"), larger), (smaller.filter("not a_lone"), larger.filter("b_lone")))]
+    return found[0].union(found[1]).distinct()
+
+
+def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int, percent: int) -> DataFrame:
+    """``(id, component)`` of the classes that are linked with others, over all links between them."""
+    heads = materialize(postings.groupBy("posting").agg(
+        F.count("id").alias("members"), F.max(F.struct("typical", "id"))["id"].alias("head")).filter("members > 1"))
+    links = confirmed_links(first_pairs(postings, heads), codes, sets, least_matches, percent)
+    labels = connected_components(links).toDF("id", "component")
+    long = postings.join(heads.filter(F.col("members") > LONGEST_MERGED).select("posting"), "posting")
+    held = materialize(long.join(labels, "id", "left").select("id", "posting", F.coalesce("component", "id").alias("label")))
+    mixed = held.groupBy("posting").agg(F.min("label").alias("first"), F.max("label").alias("last")).filter("first != last")
+    apart = materialize(held.join(mixed.select("posting"), "posting").select("id", "label").distinct())
+    if apart.isEmpty():
+        return labels
+    more = confirmed_links(leftover_pairs(apart, sets, percent), codes, sets, least_matches, percent)
+    return labels if more.isEmpty() else connected_components(links.union(more)).toDF("id", "component")
 
 
 def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_MATCHES, id_col: str = "doc_id",
@@ -261,7 +255,8 @@ def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_M
 
     Documents without words, null texts included, are linked with nothing.  So
     are rows with a null id; they are kept.  Repeated rows are repeated in the
-    result.  Other columns are not read.
+    result, and rows that share an id but not a text are linked by their own
+    texts.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     key = texts.schema["doc_id"].dataType.simpleString()
@@ -269,16 +264,19 @@ def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_M
         sketch, f"doc_id {key}, n_shingles bigint, code_a bigint, code_b bigint, signature array<int>"))
     same = ["n_shingles", "code_a", "code_b"]
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
-    classes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("id")))
-    signatures = (filled.join(classes, same).filter("doc_id = id").select("id", "n_shingles", "signature")
+    # A class is named after its smallest document.  The code tells texts with the same id apart.
+    named = F.struct("doc_id", F.col("code_a").alias("code"))
+    classes = materialize(filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id")).select(*same, named.alias("id")))
+    signatures = (filled.select("n_shingles", "signature", named.alias("id")).join(classes.select("id"), "id", "left_semi")
                   .dropDuplicates(["id"]))
-    postings = stored_by_id(rare_postings(signatures, least_matches))
-    compared = postings.select("id").distinct()
-    codes = stored_by_id(signatures.join(compared, "id").select("id", agreement_codes(F.col("signature")).alias("codes")))
-    sets = stored_by_id(texts.join(compared.toDF("doc_id"), "doc_id").select("doc_id", "text")
-                       .dropDuplicates(["doc_id"]).mapInArrow(full_sets, f"id {key}, shingles array<bigint>"))
+    postings = materialize(rare_postings(signatures, least_matches))
+    compared = materialize(postings.select("id").distinct())
+    codes = stored_by_id(signatures.join(compared, "id").select("id", "n_shingles", agreement_codes(F.col("signature")).alias("codes")))
+    sets = texts.join(compared.select("id.doc_id").distinct(), "doc_id").mapInArrow(
+        full_sets, f"doc_id {key}, code bigint, shingles array<bigint>").select(F.struct("doc_id", "code").alias("id"), "shingles")
+    sets = stored_by_id(sets.join(compared, "id", "left_semi").dropDuplicates(["id"]))
     labels = link_classes(postings, codes, sets, least_matches, percent)
-    groups = classes.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    groups = classes.join(labels, "id", "left").select(*same, F.coalesce("component", "id")["doc_id"].alias("component_id"))
     found = sketches.join(groups, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
     own = F.coalesce("component_id", "doc_id")
