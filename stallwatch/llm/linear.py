@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stallwatch.operators.common import materialize
+
 
 class FeatureRows:
     """Rows of feature indices, end to end, each row a set."""
@@ -106,8 +108,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str | list[str],
             .join(F.broadcast(chosen), "id").select("id", "text", *names))
 
 
-def feature_sample(sample: DataFrame, features: Callable[[str], np.ndarray], columns: list[str]) -> tuple[FeatureRows, list[np.ndarray]]:
-    """Features and columns of a bounded sample; tasks extract the features, the driver gets indices only."""
+def telling_features(rows: DataFrame, labels: list[str], most: int, least_rows: int = 3) -> np.ndarray:
+    """The ``most`` features whose frequencies differ most between the values of any label, in standard errors."""
+    n, *positive = rows.agg(F.count("id"), *[F.sum(c) for c in labels]).first()
+    seen = rows.select(F.explode("features").alias("feature"), *labels).groupBy("feature").agg(
+        F.count("feature").alias("seen"), *[F.sum(c).alias(c) for c in labels])
+    shares = [(p or 0) / max(n, 1) for p in positive]
+    differ = [F.abs(F.col(c) - F.col("seen") * share) / F.sqrt(F.col("seen") * (share * (1 - share)) + 1e-9)
+              for c, share in zip(labels, shares)]
+    top = seen.filter(F.col("seen") >= least_rows).orderBy(F.greatest(*differ, F.lit(0.0)).desc(), "feature").limit(most)
+    return np.sort(top.select("feature").toArrow()["feature"].to_numpy())
+
+
+def feature_sample(sample: DataFrame, features: Callable[[str], np.ndarray], columns: list[str],
+                   most_features: int | None = None) -> tuple[FeatureRows, list[np.ndarray]]:
+    """Features and columns of a bounded sample; tasks extract the features, the driver gets indices only.
+
+    With ``most_features`` Spark counts the features first, and the driver gets
+    only those that tell most about any column.
+    """
 
     def extract(batches):
         import pyarrow as pa
@@ -118,11 +137,23 @@ def feature_sample(sample: DataFrame, features: Callable[[str], np.ndarray], col
                 [batch.column(0), pa.array(rows, pa.list_(pa.int32())), *batch.columns[2:]],
                 names=["id", "features", *batch.schema.names[2:]])
 
+    def pick(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            rows = [r.values.to_numpy() for r in batch.column(1)]
+            kept = pa.array([r[np.isin(r, chosen)] for r in rows], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), kept, *batch.columns[2:]], names=batch.schema.names)
+
     kinds = ", ".join(f"{c} {sample.schema[c].dataType.simpleString()}" for c in columns)
     key = sample.schema["id"].dataType.simpleString()
-    found = (sample.select("id", "text", *columns).mapInArrow(extract, f"id {key}, features array<int>, {kinds}")
-             .toArrow().sort_by("id"))
+    schema = f"id {key}, features array<int>, {kinds}"
+    rows = sample.select("id", "text", *columns).mapInArrow(extract, schema)
+    if most_features:
+        rows = materialize(rows)
+        chosen = telling_features(rows, columns, most_features)
+        rows = rows.mapInArrow(pick, schema)
+    found = rows.toArrow().sort_by("id")
     lists = found["features"].combine_chunks()
-    rows = FeatureRows.joined(lists.flatten().to_numpy().astype(np.int64),
-                              lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-    return rows, [found[c].to_numpy() for c in columns]
+    held = FeatureRows.joined(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    return held, [found[c].to_numpy() for c in columns]

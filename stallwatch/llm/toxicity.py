@@ -117,9 +117,12 @@ def fit_chain(rows: FeatureRows, labels: dict[str, np.ndarray], parts: int = 3)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 10_000,
-                 category_words: dict[str, list[str]] | None = None) -> ToxicityChain:
+                 category_words: dict[str, list[str]] | None = None, most_features: int = 8_000) -> ToxicityChain:
     """Fit the chain on at most ``most`` labelled documents; see :func:`labelled_sample`.
 
+    Each category's model chooses among the ``most_features`` words and word
+    beginnings that tell most about any category.
+
     Labels say only whether a text is toxic.  A toxic text belongs to a category
     if it has one of the category's seed words; the label itself comes last in
     the chain, where it can draw on the categories.
@@ -130,7 +133,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
         has_seed = F.lower("text").rlike(r"\b(" + "|".join(map(re.escape, words)) + r")\b")
         sample = sample.withColumn(name, ((F.col(label) == 1) & has_seed).cast("int"))
     names = [*seeds, label]
-    rows, columns = feature_sample(sample, word_features, names)
+    rows, columns = feature_sample(sample, word_features, names, most_features)
     return fit_chain(rows, dict(zip(names, columns)))
 
 

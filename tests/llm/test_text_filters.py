@@ -47,6 +47,37 @@ def test_groups_equal_those_of_all_pairs(spark):
             assert row.kept == (row.component_id == row.doc_id)
 
 
+def test_large_groups_with_members_apart(spark):
+    # Made-up copies of one text: most differ in a few words, some in many, and some of those are copied again.
+    r = random.Random(8)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    base, texts = [word() for _ in range(60)], []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(r.choice([0, 1, 1, 2, 3, 4, 6])):
+            copy[r.randrange(len(copy))] = word()
+        texts.append(copy)
+        if r.random() < 0.2:
+            again = list(copy)
+            again[r.choice([0, -1])] = word()
+            texts.append(again)
+    texts += [base[:50] + [word() for _ in range(n)] for n in (2, 12, 20)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(7, "another text under the same id"), (900, "Another text under the same id")]
+    got = near_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)).collect()
+    sets, label = [shingles(" ".join(t)) for t in texts], list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 75 * len(x | sets[j]) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if v == high else v for v in label]
+    assert len(set(label)) > 5
+    assert sorted((r.doc_id, r.component_id) for r in got) == sorted([*enumerate(label), (7, 7), (900, 7)])
+
+
+def test_no_documents_have_no_copies(spark):
+    assert near_copies(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: poor ones shout and repeat themselves, toxic ones have an insult."""

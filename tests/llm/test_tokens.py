@@ -117,3 +117,14 @@ def test_empty_table(docs):
     assert bpe.token_digests(none, bpe.tokenizer_path()).count() == 0
     assert slack_packing.pack_documents(none, bpe.tokenizer_path()).count() == 0
     assert fit_packing.pack_matrix_rows(none, bpe.tokenizer_path()).count() == 0
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_very_long_white_space(spark, tokenizer, space):
+    text = "a" + space * 2_000_000 + "b"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    want = tokenizer.encode(text, add_special_tokens=False).ids
+    pieces = sorted(slack_packing.pack_documents(docs, bpe.tokenizer_path()).collect(), key=lambda r: r.start)
+    assert [i for p in pieces for i in ids_of(p.ids)] == [*want, 1]
+    rows = sorted(fit_packing.pack_matrix_rows(docs, bpe.tokenizer_path()).collect(), key=lambda r: r.doc_starts[0])
+    assert [i for r in rows for i in ids_of(r.token_ids)[:r.cu_seqlens[-1]]] == [*want, 50256]
