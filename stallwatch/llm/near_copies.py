@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from stallwatch.llm.tasks import column_rows, record_batches
 from stallwatch.operators.common import materialize
 from stallwatch.operators.components import connected_components
+from stallwatch.operators.similarity import leftover_pairs, similar_sets, with_both_ends
 
 COORDINATES = 64
 # Seven lanes of eight bits: all but the highest bit of each, and the lowest bit of each.
@@ -42,8 +43,6 @@ MASKS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 FACTORS = _RANDOM.integers(0, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Postings with more classes than this are skipped.
 LONGEST_MERGED = 16
-# So many pairs with the same class are tested by one task.
-PAIRS_A_TASK = 1000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
@@ -152,29 +151,12 @@ def stored_by_id(rows: DataFrame) -> DataFrame:
     return materialize(rows.repartition(partitions, "id").sortWithinPartitions("id"))
 
 
-def with_both_ends(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
-    """Pairs ``(a, b)`` with columns of both classes, named ``a_...`` and ``b_...``.
-
-    A class that is in very many pairs, as ``b``, is copied to several tasks.
-    """
-    many = pairs.groupBy("b").agg(F.expr(f"count(a) div {PAIRS_A_TASK}").alias("more")).filter("more > 0")
-    dealt = pairs.join(many, "b", "left").select("*", F.pmod(F.xxhash64("a"), F.coalesce("more", F.lit(0)) + 1).alias("task"))
-    first = table.select(F.col("id").alias("a"), *[F.col(c).alias(f"a_{c}") for c in columns])
-    second = table.join(many.withColumnRenamed("b", "id"), "id", "left").select(
-        F.col("id").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("more", F.lit(0)))).alias("task"),
-        *[F.col(c).alias(f"b_{c}") for c in columns])
-    return dealt.drop("more").join(first, "a").join(second, ["b", "task"]).drop("task")
-
-
 def confirmed_links(pairs: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose signatures agree and whose full sets are similar enough."""
     sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
     likely = materialize(with_both_ends(pairs, codes, ["n_shingles", "codes"])
                          .filter(sizes & (agreeing("a_codes", "b_codes") >= least_matches)).select("a", "b"))
-    both = with_both_ends(likely, sets, ["shingles"]).select(
-        "a", "b", F.size(F.array_intersect("a_shingles", "b_shingles")).alias("shared"),
-        (F.size("a_shingles") + F.size("b_shingles")).alias("sizes"))
-    return materialize(both.filter(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+    return materialize(similar_sets(likely, sets, percent))
 
 
 def first_pairs(postings: DataFrame, heads: DataFrame) -> DataFrame:
@@ -186,48 +168,6 @@ def first_pairs(postings: DataFrame, heads: DataFrame) -> DataFrame:
     return merged.union(long.filter(F.col("id") != F.col("head")).select("id", "head")).distinct()
 
 
-def size_class(n: Column) -> Column:
-    """A number for sizes that differ by a tenth at most."""
-    return F.floor(10 * F.log(n)).cast("int")
-
-
-def leftover_pairs(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes with different labels that may be similar, found by their rarest shingles.
-
-    ``apart`` has ``id`` and ``label``.  Shingles are ordered by rarity.  Two sets
-    have to share enough of them that the first shared one comes early in both;
-    how early depends on their sizes.  Of two labels under a shingle one is not
-    the most frequent there, so only those classes look for partners.
-    """
-    shingles = sets.join(apart, "id").select("id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("id").alias("holders")).filter("holders > 1")
-    own = Window.partitionBy("id")
-    placed = shingles.join(shared, "shingle").select(
-        "id", "label", "n", "shingle",
-        # Shingles that no other set has come first.
-        (F.col("n") - F.count("shingle").over(own) + F.row_number().over(own.orderBy("holders", "shingle"))).alias("place"))
-    # Sets of a and b shingles are similar if they share percent / (100 + percent) * (a + b).
-    early = materialize(placed.filter(100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n")))
-    counts = early.groupBy("shingle", "label").agg(F.count("id").alias("members"))
-    usual = counts.groupBy("shingle").agg(F.max(F.struct("members", "label"))["label"].alias("usual"), F.count("label").alias("labels"))
-    open_ones = early.join(usual.filter("labels > 1"), "shingle").select(
-        "*", (F.col("label") != F.col("usual")).alias("lone"), (F.col("n") - F.col("place") + 1).alias("rest"))
-    smaller = open_ones.filter((100 + percent) * F.col("rest") >= 2 * percent * F.col("n")).select(
-        "shingle", size_class(F.col("n")).alias("class"), F.col("id").alias("a"), F.col("label").alias("a_label"),
-        F.col("n").alias("a_n"), F.col("rest").alias("a_rest"), F.col("lone").alias("a_lone"))
-    # The largest size of a smaller partner that what is left of this set allows.
-    most = F.least(F.col("n"), F.floor((100 + percent) * F.col("rest") / percent).cast("int") - F.col("n"))
-    least = F.ceil(percent * F.col("n") / 100).cast("int")
-    larger = open_ones.filter(most >= least).select(
-        "shingle", F.explode(F.sequence(size_class(least), size_class(most))).alias("class"), F.col("id").alias("b"),
-        F.col("label").alias("b_label"), F.col("n").alias("b_n"), F.col("rest").alias("b_rest"), F.col("lone").alias("b_lone"))
-    fits = ((F.col("a_label") != F.col("b_label")) & (F.col("a_n") <= F.col("b_n"))
-            & ((100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))))
-    found = [a.join(b, ["shingle", "class"]).filter(fits).select("a", "b")
-             for a, b in ((smaller.filter("a_lone"), larger), (smaller.filter("not a_lone"), larger.filter("b_lone")))]
-    return found[0].union(found[1]).distinct()
-
-
 def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int, percent: int) -> DataFrame:
     """``(id, component)`` of the classes that are linked with others, over all links between them."""
     heads = materialize(postings.groupBy("posting").agg(
