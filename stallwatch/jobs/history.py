@@ -8,7 +8,7 @@ from stallwatch.functions.calendar import next_report_time, run_times_between
 from stallwatch.functions.keys import display_name, name_key
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
 from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL
-from stallwatch.jobs.params import (ALERT_CANDIDATES, NOW_UTC, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
+from stallwatch.jobs.params import (ALERT_CANDIDATES, JOB_RUN_TIMES, NOW_UTC, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
                                     REPORT_END, REPORT_START, RUN_DATE, TOP_N)
 from stallwatch.operators import history as hist
 from stallwatch.operators import reports as rep
@@ -16,6 +16,7 @@ from stallwatch.operators.common import broadcast_if_small, materialize
 from stallwatch.plans import ingest as ing
 from stallwatch.plans.capture import capture_outputs, surviving_timeouts
 from stallwatch.plans.reporting import build_reports, report_overview
+from stallwatch.scheduled import scheduled_runs
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import new_run_folder
 from stallwatch.sources.history import read_history, write_history
@@ -166,6 +167,16 @@ def ingest_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "total_timeouts", "alert"))
 
 
+def scheduled_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled job at its standard times, on a copy of the history that the runs append to."""
+    t = Tables(spark, tables_dir)
+    folder = new_run_folder(spark, "scheduled_job_runs")
+    write_history(t.timeouts_history, f"{folder}/history")
+    return scheduled_runs(spark, list(JOB_RUN_TIMES), records=t.xe_records, files=t.export_files, servers=t.monitored_servers,
+                          rules=t.timeout_exceptions, history_path=f"{folder}/history", ledger_path=f"{folder}/ledger",
+                          quarantine_path=f"{folder}/quarantine")
+
+
 SENTINEL_START = "1900-01-01 00:00:00"
 SENTINEL_END = "1901-01-01 00:00:00"
 
@@ -448,6 +459,39 @@ SELECT server_name, window_start, window_end, appended_rows, total_timeouts,
   total_timeouts > 0 AND total_timeouts > coalesce(threshold, 0) AS alert FROM t
 """
 
+_FIRST_RUN, _SECOND_RUN = JOB_RUN_TIMES
+
+SCHEDULED_JOB_RUNS_SQL = f"""
+WITH s AS (SELECT k.server_name, k.event_time, CAST(f.landed_utc AT TIME ZONE 'UTC' AS TIMESTAMP) AS landed,
+             to_minutes(CAST(coalesce(m.utc_offset_minutes, 0) AS BIGINT)) AS shift
+           FROM {_S} k JOIN export_files f ON f.file_name = k.file_name
+           LEFT JOIN monitored_servers m ON m.server_name = k.server_name),
+c1 AS (SELECT m.*, to_minutes(CAST(coalesce(m.utc_offset_minutes, 0) AS BIGINT)) AS shift,
+         coalesce((SELECT max(event_time) FROM timeouts_history h WHERE h.server_name = m.server_name),
+                  TIMESTAMP '2001-01-01') AS start1 FROM monitored_servers m WHERE active),
+b1 AS (SELECT s.server_name, s.event_time FROM s JOIN c1 ON c1.server_name = s.server_name
+       WHERE landed <= TIMESTAMP '{_FIRST_RUN}' AND event_time > start1 AND event_time <= TIMESTAMP '{_FIRST_RUN}' + s.shift),
+c2 AS (SELECT c1.*, greatest(start1, (SELECT max(event_time) FROM b1 WHERE b1.server_name = c1.server_name)) AS start2 FROM c1),
+b2 AS (SELECT s.server_name, s.event_time FROM s JOIN c2 ON c2.server_name = s.server_name
+       WHERE landed <= TIMESTAMP '{_SECOND_RUN}' AND event_time > start2 AND event_time <= TIMESTAMP '{_SECOND_RUN}' + s.shift),
+h1 AS (SELECT server_name, event_time FROM timeouts_history UNION ALL FROM b1),
+h2 AS (FROM h1 UNION ALL FROM b2),
+r AS (
+  SELECT TIMESTAMP '{_FIRST_RUN}' AS run_utc, c2.*, start1 AS window_start, TIMESTAMP '{_FIRST_RUN}' + shift AS window_end,
+    (SELECT count(*) FROM b1 WHERE b1.server_name = c2.server_name) AS appended_rows,
+    (SELECT count(*) FROM h1 WHERE h1.server_name = c2.server_name AND event_time > start1
+       AND event_time <= TIMESTAMP '{_FIRST_RUN}' + shift) AS total_timeouts FROM c2
+  UNION ALL
+  SELECT TIMESTAMP '{_SECOND_RUN}', c2.*, start2, TIMESTAMP '{_SECOND_RUN}' + shift,
+    (SELECT count(*) FROM b2 WHERE b2.server_name = c2.server_name),
+    (SELECT count(*) FROM h2 WHERE h2.server_name = c2.server_name AND event_time > start2
+       AND event_time <= TIMESTAMP '{_SECOND_RUN}' + shift) FROM c2)
+SELECT run_utc, server_name, window_start, window_end, appended_rows, total_timeouts, coalesce(threshold, 0) AS threshold,
+  total_timeouts > 0 AND total_timeouts > coalesce(threshold, 0) AS alert,
+  total_timeouts > 0 AND total_timeouts > coalesce(threshold, 0) AND recipients IS NOT NULL AS mailed
+FROM r
+"""
+
 PROCESS_REPORT_REQUESTS_SQL = """
 WITH r AS (
   SELECT q.*, m.server_name AS srv, m.threshold AS sth,

@@ -6,6 +6,8 @@ REPORT_END = "2025-10-04 00:00:00"
 RUN_DATE = "2025-10-04"
 # The time (UTC) of a scheduled ingest run.
 NOW_UTC = "2025-12-06 00:00:00"
+# The times (UTC) of two runs of the scheduled job.
+JOB_RUN_TIMES = ("2025-11-14 15:00:00", "2025-12-05 15:00:00")
 # Days whose scheduled runs are replayed.
 REPLAY_FIRST_DAY = "2025-10-01"
 REPLAY_LAST_DAY = "2025-12-05"

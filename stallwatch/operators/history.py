@@ -54,14 +54,28 @@ def cursors(history: DataFrame, servers: DataFrame, now_utc) -> DataFrame:
             .select("server_name", "cursor", add_minutes(ntz(now_utc), F.col("_offset")).alias("now_local")))
 
 
-def landed_by(rows: DataFrame, files: DataFrame, now_utc) -> DataFrame:
-    """Rows whose record's file has landed at or before ``now_utc`` (files without a row excluded)."""
+def landed_by(rows: DataFrame, files: DataFrame | None, now_utc) -> DataFrame:
+    """Rows whose record's file has landed at or before ``now_utc`` (files without a row excluded).
+
+    Without ``files`` every file counts as landed.
+    """
+    if files is None:
+        return rows
     landed = files.select("file_name", utc_wall("landed_utc").alias("_landed")).filter(
         F.col("_landed") <= ntz(now_utc))
     return rows.join(landed, "file_name", "left_semi")
 
 
-def incremental_batch(surviving: DataFrame, files: DataFrame, history: DataFrame, servers: DataFrame,
+def with_load_bounds(rows: DataFrame, history: DataFrame, servers: DataFrame, now_utc) -> DataFrame:
+    """``rows`` with what a run at ``now_utc`` may load of their server: ``_cursor < event_time <= _now_local``."""
+    stored = history.groupBy("server_name").agg(F.max("event_time").alias("_stored_max"))
+    inv = broadcast_if_small(servers.select("server_name", F.col("utc_offset_minutes").alias("_offset")))
+    return rows.join(stored, "server_name", "left").join(inv, "server_name", "left").select(
+        *rows.columns, F.coalesce(F.col("_stored_max"), ntz(FLOOR_TIME)).alias("_cursor"),
+        add_minutes(ntz(now_utc), F.coalesce(F.col("_offset"), F.lit(0))).alias("_now_local"))
+
+
+def incremental_batch(surviving: DataFrame, files: DataFrame | None, history: DataFrame, servers: DataFrame,
                       now_utc) -> DataFrame:
     """The rows one ingest run appends, with identifiers continuing the history.
 
@@ -71,13 +85,8 @@ def incremental_batch(surviving: DataFrame, files: DataFrame, history: DataFrame
     unknown); both are per-server values joined by server name.  Callers fix this batch (checkpoint or write) before
     appending, so the cursor is not recomputed over the new rows.
     """
-    stored = history.groupBy("server_name").agg(F.max("event_time").alias("_stored_max"))
-    inv = broadcast_if_small(servers.select("server_name", F.col("utc_offset_minutes").alias("_offset")))
-    rows = (landed_by(surviving, files, now_utc).join(stored, "server_name", "left")
-            .join(inv, "server_name", "left"))
-    cursor = F.coalesce(F.col("_stored_max"), ntz(FLOOR_TIME))
-    now_local = add_minutes(ntz(now_utc), F.coalesce(F.col("_offset"), F.lit(0)))
-    rows = rows.filter((F.col("event_time") > cursor) & (F.col("event_time") <= now_local))
+    rows = with_load_bounds(landed_by(surviving, files, now_utc), history, servers, now_utc)
+    rows = rows.filter("event_time > _cursor and event_time <= _now_local")
     return with_continued_ids(rows.select(*surviving.columns), history)
 
 

@@ -71,6 +71,8 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 # Text or a second element after the root element; the parser itself stops at the root's end.
 _AFTER_ROOT = r"</event\s*+>\s*+(?:[^\s<]|<(?![!?]))"
+# In comments, which may follow the root, and in CDATA sections markup is mere text.
+_LITERAL_PARTS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?(\]\])>"
 
 
 def _payload(event_data: Column) -> Column:
@@ -108,7 +110,9 @@ def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple =
     base = ["server_name", "file_name", "file_offset", "event_name", *extra]
     # A generator keeps one from_xml evaluation per row: a later filter on a
     # parsed field cannot be pushed below it and re-run the parser.
-    payload = F.when(~F.col("event_data").rlike(_AFTER_ROOT), _payload(F.col("event_data")))
+    data = F.col("event_data")
+    markup = F.when(data.contains("<!"), F.regexp_replace(data, _LITERAL_PARTS, "$1")).otherwise(data)
+    payload = F.when(~markup.rlike(_AFTER_ROOT), _payload(data))
     parsed = records.select(*base, F.inline(F.array(F.struct(payload.alias("p")))))
     return typed_fields(parsed, base, extra)
 

@@ -60,8 +60,12 @@ def surviving_timeouts(records: DataFrame, servers: DataFrame, rules: DataFrame)
 
 @dataclass
 class CaptureOutputs:
-    """Everything one load derives from the records, from a single parse."""
+    """Everything one load derives from the records, from a single parse.
 
+    ``records`` has the key and ``reject_reason`` of every distinct record.
+    """
+
+    records: DataFrame
     quarantine: DataFrame
     timeouts: DataFrame
     surviving: DataFrame
@@ -83,4 +87,5 @@ def capture_outputs(records: DataFrame, servers: DataFrame, rules: DataFrame) ->
     good = parsed.filter(F.col("reject_reason").isNull() & timeout_kinds_filter()).drop("reject_reason", "event_data")
     timeouts = timeout_events(good, servers)
     surviving = distinct_records(suppress_exceptions(timeouts, rules))
-    return CaptureOutputs(quarantine, distinct_records(timeouts), surviving)
+    keys = distinct_records(parsed.select("server_name", "file_name", "file_offset", "reject_reason"))
+    return CaptureOutputs(keys, quarantine, distinct_records(timeouts), surviving)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stallwatch.operators.history import assign_ids, incremental_batch, landed_by, merge_history
+from stallwatch.operators.history import assign_ids, incremental_batch, landed_by, merge_history, with_load_bounds
 from stallwatch.plans.capture import capture_outputs
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import checkpoint_root
@@ -76,6 +76,46 @@ def ingest_run(spark: SparkSession, records: DataFrame, files: DataFrame, server
     return batch
 
 
+OUTCOMES = ["rejected", "not_timeout", "stale", "early", "suppressed", "appended"]
+
+
+def ingest_folder(records: DataFrame, servers: DataFrame, rules: DataFrame, history_path: str, quarantine_path: str,
+                  now_utc) -> DataFrame:
+    """Append the new timeouts among ``records`` to history, and tell what became of every record.
+
+    ``records`` come from :func:`stallwatch.sources.event_files.read_event_records`.
+    One row per file: ``records`` and how many of them are each of
+
+    - ``rejected``: set aside in the quarantine table, with a reason;
+    - ``not_timeout``: of another kind, or with another result;
+    - ``stale``: not newer than the server's newest stored event;
+    - ``early``: after the run time in the server's clock, so a later run takes them;
+    - ``suppressed`` by an exception rule;
+    - ``appended``.
+
+    A second run over the same files appends nothing.
+    """
+    spark = records.sparkSession
+    out = capture_outputs(records, servers, rules)
+    history = read_history(spark, history_path)
+    bounded = with_load_bounds(out.timeouts.select("server_name", "file_name", "event_time"), history, servers, now_utc)
+    batch = fixed_batch(incremental_batch(out.surviving, None, history, servers, now_utc))
+
+    # A row adds one to its outcome and takes one from the outcome that it was counted under before.
+    outcome = F.when(F.col("event_time") <= F.col("_cursor"), "stale").when(
+        F.col("event_time") > F.col("_now_local"), "early").otherwise("suppressed")
+    steps = [(out.records, F.when(F.col("reject_reason").isNull(), "not_timeout").otherwise("rejected"), None),
+             (bounded, outcome, "not_timeout"), (batch, F.lit("appended"), "suppressed")]
+    moves = reduce(DataFrame.union, [rows.select("server_name", "file_name", now.alias("now"), F.lit(before).cast("string").alias("before"))
+                                     for rows, now, before in steps])
+    counts = fixed_batch(moves.groupBy("server_name", "file_name").agg(
+        F.count_if(F.col("before").isNull()).alias("records"),
+        *[(F.count_if(F.col("now") == o) - F.count_if(F.col("before").eqNullSafe(o))).alias(o) for o in OUTCOMES]))
+    append_rejects(out.quarantine, quarantine_path)
+    append_history(batch, history_path)
+    return counts
+
+
 def merge_into_history(spark: SparkSession, source: DataFrame, history_path: str) -> DataFrame:
     """Upsert ``source`` rows into the history table in place; returns the merged table.
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLE_NAMES = ["xe_records", "export_files", "timeouts_history", "timeout_exceptions",
-               "monitored_servers", "report_requests"]
+               "monitored_servers", "report_requests", "live_records"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

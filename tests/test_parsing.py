@@ -69,3 +69,13 @@ def test_repeated_deliveries_count_once(spark):
     assert d == {1: 3, 2: 1}
     assert parse_events(recs).count() == 2
     assert recs.groupBy().agg(F.count("*")).first()[0] == sum(d.values())
+
+
+def test_markup_within_literal_text_is_no_end(spark):
+    # Made-up statement texts that look like the end of a record.
+    literal = '<data name="statement"><value><![CDATA[a</event> b <c>]]></value></data>'
+    rows = [(1, _event(entries=literal)), (2, _event(entries="<!-- </event> x -->" + _data("writes", "3"))),
+            (3, _event(entries=literal) + "text"), (4, _event() + "<!-- end -->"), (5, _event() + "<!-- end --> x")]
+    recs = _records(spark, rows)
+    assert {r["file_offset"]: r["statement"] for r in parse_events(recs).collect()} == {1: "a</event> b <c>", 2: None, 4: None}
+    assert {r["file_offset"] for r in quarantine_bad_records(recs).collect()} == {3, 5}
