@@ -25,6 +25,17 @@ def timeouts_by_user_database(spark: SparkSession, tables_dir: str) -> DataFrame
     return an.timeouts_by_user_database(_surviving(spark, tables_dir))
 
 
+def blocked_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: how long doomed requests were waiting, and how many at once at worst."""
+    return an.blocked_time(_surviving(spark, tables_dir))
+
+
+def unstable_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: queries that timed out under several execution plans, and the newest plan."""
+    t = Tables(spark, tables_dir)
+    return an.unstable_plans(surviving_timeouts(t.xe_records, t.monitored_servers, t.timeout_exceptions, ("query_hash", "plan_handle")))
+
+
 def timeouts_by_client_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client host: timeouts, servers, first and last seen."""
     return an.timeouts_by_client_host(_surviving(spark, tables_dir))
@@ -239,6 +250,36 @@ SELECT server_name, CASE WHEN duration IS NULL THEN 'unknown' WHEN duration < 10
   count(*) AS n_timeouts FROM {_S} GROUP BY ALL
 """
 
+BLOCKED_TIME_SQL = f"""
+WITH s AS (SELECT server_name, duration, file_name, file_offset, event_utc AS b, event_utc - to_microseconds(duration) AS a
+           FROM ({SUPPRESS_EXCEPTIONS_SQL}) WHERE duration > 0),
+i AS (SELECT *, max(b) OVER (PARTITION BY server_name ORDER BY a, b, file_name, file_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until FROM s),
+n AS (SELECT x.server_name, x.a, count(*) AS running FROM (SELECT DISTINCT server_name, a FROM s) x
+      JOIN s ON s.server_name = x.server_name AND s.a <= x.a AND s.b > x.a GROUP BY 1, 2),
+p AS (SELECT server_name, max(running) AS peak FROM n GROUP BY 1)
+SELECT i.server_name, count(*) AS n_requests,
+  CAST(sum(greatest(0, epoch_us(b) - epoch_us(greatest(a, coalesce(busy_until, a))))) AS BIGINT) AS blocked_us,
+  CAST(sum(duration) AS BIGINT) AS sum_duration, any_value(p.peak) AS peak,
+  (SELECT min(n.a) FROM n WHERE n.server_name = i.server_name AND n.running = any_value(p.peak)) AS peak_start
+FROM i JOIN p ON p.server_name = i.server_name GROUP BY i.server_name
+"""
+
+_ACTION = lambda name: f"regexp_extract(r.event_data, '<action name=\"{name}\".*?<value>([^<]*)</value>', 1)"
+
+UNSTABLE_PLANS_SQL = f"""
+WITH r AS (SELECT DISTINCT file_name, file_offset, event_data FROM xe_records),
+e AS (SELECT s.server_name, s.event_utc, {_ACTION("query_hash")} AS query_hash, {_ACTION("plan_handle")} AS plan_handle
+      FROM ({SUPPRESS_EXCEPTIONS_SQL}) s JOIN r ON r.file_name = s.file_name AND r.file_offset = s.file_offset),
+p AS (SELECT server_name, query_hash, plan_handle, count(*) AS n, min(event_utc) AS since FROM e
+      WHERE query_hash <> '' AND plan_handle <> '' GROUP BY ALL),
+k AS (SELECT *, row_number() OVER q AS newest, count(*) OVER (PARTITION BY server_name, query_hash) AS plans,
+        sum(n) OVER (PARTITION BY server_name, query_hash) AS total
+      FROM p WINDOW q AS (PARTITION BY server_name, query_hash ORDER BY since DESC, plan_handle))
+SELECT server_name, query_hash, plans, CAST(total AS BIGINT) AS n_timeouts, plan_handle AS latest_plan, since AS latest_since,
+  n AS latest_timeouts FROM k WHERE newest = 1 AND plans > 1
+"""
+
 CPU_TO_DURATION_RATIO_SQL = f"""
 SELECT server_name, min(object_name) AS object_name, count(*) AS n, CAST(sum(cpu_time) AS BIGINT) AS sum_cpu,
   CAST(sum(duration) AS BIGINT) AS sum_duration,

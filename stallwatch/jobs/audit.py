@@ -9,7 +9,7 @@ from stallwatch.jobs.capture import (PARSE_EVENTS_SQL, QUARANTINE_BAD_RECORDS_SQ
 from stallwatch.jobs.params import MIN_GAP_HOURS
 from stallwatch.operators import audit as au
 from stallwatch.operators.parsing import parse_events as _parse_events
-from stallwatch.plans.capture import capture_outputs, spread_for_parsing
+from stallwatch.plans.capture import capture_outputs, spread_for_parsing, timeouts_from_records
 from stallwatch.sources.tables import Tables
 
 
@@ -24,6 +24,12 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.late_files(Tables(spark, tables_dir).export_files)
 
 
+def rollover_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server: event files overwritten before the scheduled ingest read them, and their timeouts."""
+    t = Tables(spark, tables_dir)
+    return au.rollover_losses(t.export_files, timeouts_from_records(t.xe_records, t.monitored_servers), t.monitored_servers)
+
+
 def clock_skew_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose timestamp is far outside their file's write span."""
     t = Tables(spark, tables_dir)
@@ -65,7 +71,6 @@ def fleet_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offset_zone_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server: timeouts whose fixed-offset local time disagrees with the zone rules."""
     from stallwatch.operators.timeouts import to_local_time_zone
-    from stallwatch.plans.capture import timeouts_from_records
 
     t = Tables(spark, tables_dir)
     zone_times = to_local_time_zone(timeouts_from_records(t.xe_records, t.monitored_servers), t.monitored_servers)
@@ -197,3 +202,21 @@ SELECT e.exporter_version, count(*) AS files,
 FROM export_files e LEFT JOIN c ON c.file_name = e.file_name LEFT JOIN l ON l.file_name = e.file_name
 GROUP BY e.exporter_version
 """
+
+_READ_AT = """CASE WHEN isodow(CAST(c AS DATE)) <= 5 AND c <= CAST(c AS DATE) + INTERVAL 6 HOUR THEN CAST(c AS DATE) + INTERVAL 6 HOUR
+  WHEN isodow(CAST(c AS DATE)) <= 5 AND c <= CAST(c AS DATE) + INTERVAL 16 HOUR THEN CAST(c AS DATE) + INTERVAL 16 HOUR
+  ELSE CAST(c AS DATE) + CAST(CASE isodow(CAST(c AS DATE)) WHEN 5 THEN 3 WHEN 6 THEN 2 ELSE 1 END AS INTEGER) + INTERVAL 6 HOUR END"""
+
+ROLLOVER_LOSSES_SQL = f"""
+WITH f AS (SELECT e.server_name, e.file_name,
+             CAST(opened_utc AT TIME ZONE 'UTC' AS TIMESTAMP) + to_minutes(CAST(coalesce(m.utc_offset_minutes, 0) AS BIGINT)) AS o,
+             CAST(closed_utc AT TIME ZONE 'UTC' AS TIMESTAMP) + to_minutes(CAST(coalesce(m.utc_offset_minutes, 0) AS BIGINT)) AS c
+           FROM export_files e LEFT JOIN monitored_servers m ON m.server_name = e.server_name),
+r AS (SELECT *, {_READ_AT} AS run FROM f WHERE c IS NOT NULL),
+b AS (SELECT r.server_name, r.file_name, (SELECT count(*) FROM f WHERE f.server_name = r.server_name AND f.o <= r.run
+        AND (f.o > r.o OR (f.o = r.o AND f.file_name > r.file_name))) AS backlog FROM r),
+t AS (SELECT file_name, count(*) AS n FROM ({TIMEOUT_EVENTS_SQL}) GROUP BY 1)
+SELECT b.server_name, count(*) AS files, max(backlog) AS worst_backlog, count(*) FILTER (backlog >= 10) AS overwritten_files,
+  CAST(coalesce(sum(t.n) FILTER (backlog >= 10), 0) AS BIGINT) AS overwritten_timeouts
+FROM b LEFT JOIN t ON t.file_name = b.file_name GROUP BY b.server_name
+"""

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from stallwatch.functions.calendar import iso_weekday
 from stallwatch.functions.keys import display_name, name_key
-from stallwatch.functions.times import HOUR_MICROS, truncate_ntz
+from stallwatch.functions.times import EPOCH_NTZ, HOUR_MICROS, micros_between, ntz, truncate_ntz
 from stallwatch.operators.common import (aggregate_named, global_row_number, materialize,
-                                        nearest_rank_percentiles, top_n_within)
+                                        nearest_rank_percentiles, scan_extreme, top_n_within)
 
 
 def _okey(df: DataFrame) -> DataFrame:
@@ -293,3 +293,48 @@ def timeout_bursts(rows: DataFrame, gap_minutes: int = 5, min_rows: int = 5) ->
               .filter(F.col("n_timeouts") >= min_rows))
     return (bursts.join(names, ["server_name", "_okey"])
             .select("server_name", "object_name", "burst_start", "burst_end", "n_timeouts"))
+
+
+def blocked_time(events: DataFrame) -> DataFrame:
+    """Per server, how long at least one doomed request was running, and how many ran at once at most.
+
+    A request ran from ``duration`` microseconds before ``event_utc`` until then, the
+    end excluded; rows without a positive duration are left out.  Starts and ends
+    are summed per instant, and a running sum over all tasks tells how many
+    requests run after each, so no server is swept by one task.
+    """
+    spans = events.filter(F.col("duration") > 0).select(
+        "server_name", "duration", micros_between(ntz(EPOCH_NTZ), F.col("event_utc")).alias("end"))
+    turns = F.explode(F.array(F.struct((F.col("end") - F.col("duration")).alias("at"), F.lit(1).alias("change")),
+                              F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))))
+    instants = spans.select("server_name", "duration", turns.alias("turn")).groupBy("server_name", "turn.at").agg(
+        F.sum("turn.change").alias("change"), F.count_if(F.col("turn.change") > 0).alias("starts"),
+        F.sum(F.when(F.col("turn.change") > 0, F.col("duration"))).alias("waited"))
+    swept = scan_extreme(instants, ["server_name"], ["at"], F.col("change"), "before", kind="sum")
+    before = F.coalesce("before", F.lit(0))
+    swept = swept.withColumns({"idle_before": before == 0, "running": before + F.col("change")})
+    # Busy time is the sum of its ends minus the sum of its starts.
+    edge = F.when(F.col("idle_before") & (F.col("running") > 0), -F.col("at")).when(
+        ~F.col("idle_before") & (F.col("running") == 0), F.col("at"))
+    top = F.max(F.struct("running", (-F.col("at")).alias("at")))
+    return swept.groupBy("server_name").agg(
+        F.sum("starts").alias("n_requests"), F.sum(edge.cast("decimal(38,0)")).cast("bigint").alias("blocked_us"),
+        F.sum("waited").alias("sum_duration"), top["running"].alias("peak"),
+        F.timestamp_add("MICROSECOND", -top["at"], ntz(EPOCH_NTZ)).alias("peak_start"))
+
+
+def unstable_plans(events: DataFrame) -> DataFrame:
+    """Queries that timed out under two execution plans or more, and the plan that appeared last.
+
+    ``events`` has ``query_hash`` and ``plan_handle`` as delivered; rows without one
+    of them are left out.  Of plans that appeared at the same time the smallest
+    handle counts as the last.
+    """
+    known = events.filter("query_hash != '' and plan_handle != ''")
+    plans = known.groupBy("server_name", "query_hash", "plan_handle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("event_utc").alias("since"))
+    age = micros_between(F.col("since"), ntz(EPOCH_NTZ))
+    latest = F.min(F.struct(age.alias("age"), "plan_handle", "since", "n"))
+    return plans.groupBy("server_name", "query_hash").agg(
+        F.count("n").alias("plans"), F.sum("n").alias("n_timeouts"), latest["plan_handle"].alias("latest_plan"),
+        latest["since"].alias("latest_since"), latest["n"].alias("latest_timeouts")).filter("plans > 1")

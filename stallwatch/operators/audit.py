@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from stallwatch.functions.calendar import next_report_time
 from stallwatch.functions.keys import display_name, name_key
-from stallwatch.functions.times import utc_wall
+from stallwatch.functions.times import add_minutes, utc_wall
 from stallwatch.operators.common import broadcast_if_small, nearest_rank_percentiles, scan_extreme
 
 SENTINELS = ("1900-01-01 00:00:00", "1901-01-01 00:00:00")
@@ -197,3 +198,32 @@ def exporter_quality(files: DataFrame, completeness: DataFrame, late: DataFrame,
             .join(rejected, F.col("exporter_version").eqNullSafe(F.col("_q_version")), "left")
             .select("exporter_version", "files", "short_files", "extra_files", "absent_files", "late_files",
                     F.coalesce("quarantined_records", F.lit(0)).cast("bigint").alias("quarantined_records")))
+
+
+def rollover_losses(files: DataFrame, timeouts: DataFrame, servers: DataFrame, ring_files: int = 10) -> DataFrame:
+    """Per server, event files that were overwritten before the scheduled ingest could read them.
+
+    A server keeps its ``ring_files`` newest files.  A closed file is read by the
+    first scheduled run after it; the files opened since, up to that run, are its
+    backlog.  Files and runs are put in one order per server, and the files
+    counted up to each, so a backlog is the difference of two ranks and no pairs
+    of files are formed.
+    """
+    inv = broadcast_if_small(servers.select("server_name", F.col("utc_offset_minutes").alias("_offset")))
+    local = lambda name: add_minutes(utc_wall(name), F.coalesce("_offset", F.lit(0)))
+    placed = files.join(inv, "server_name", "left").select(
+        "server_name", "file_name", local("opened_utc").alias("opened"), next_report_time(local("closed_utc")).alias("run"))
+    # At the same time a file comes before a run.
+    points = F.explode(F.array(F.struct(F.col("opened").alias("at"), F.lit(0).alias("is_run")),
+                               F.struct(F.col("run").alias("at"), F.lit(1).alias("is_run"))))
+    order = placed.select("server_name", "file_name", points.alias("point")).select("server_name", "file_name", "point.*").filter("at is not null")
+    ranked = scan_extreme(order, ["server_name"], ["at", "is_run", "file_name"], 1 - F.col("is_run"), "earlier", kind="sum")
+    rank = lambda is_run: F.max(F.when(F.col("is_run") == is_run, F.coalesce("earlier", F.lit(0))))
+    # A file doesn't count itself; a run has counted it.
+    backlog = ranked.groupBy("server_name", "file_name").agg((rank(1) - rank(0) - 1).alias("backlog")).filter("backlog is not null")
+    lost = timeouts.groupBy("file_name").agg(F.count(F.lit(1)).alias("timeouts"))
+    over = F.col("backlog") >= ring_files
+    return backlog.join(lost, "file_name", "left").groupBy("server_name").agg(
+        F.count("backlog").alias("files"), F.greatest(F.max("backlog"), F.lit(0)).cast("bigint").alias("worst_backlog"),
+        F.count_if(over).alias("overwritten_files"),
+        F.coalesce(F.sum(F.when(over, F.col("timeouts"))), F.lit(0)).alias("overwritten_timeouts"))

@@ -123,7 +123,7 @@ def nearest_rank_percentiles(df: DataFrame, keys: list[str], value: str,
 
 def scan_extreme(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str,
                  kind: str = "max", following: bool = False) -> DataFrame:
-    """For each row, the max (or min) of ``value`` over the other rows of its key before it in ``order``.
+    """For each row, the max (or min or sum) of ``value`` over the other rows of its key before it in ``order``.
 
     With ``following=True`` the rows after it are used instead.  The rows are
     range-partitioned on (keys, order) across all tasks; each task scans its
@@ -135,8 +135,8 @@ def scan_extreme(df: DataFrame, keys: list[str], order: list[str], value: Column
     from stallwatch.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    agg = F.max if kind == "max" else F.min
-    pick = F.greatest if kind == "max" else F.least
+    agg = {"max": F.max, "min": F.min, "sum": F.sum}[kind]
+    pick = {"max": F.greatest, "min": F.least, "sum": Column.__add__}[kind]
     sort = [F.col(c).desc() if following else F.col(c).asc() for c in order]
     key_cols = [F.col(k) for k in keys]
     ranged = (df.withColumn("_v", value).repartitionByRange(*key_cols, *sort)

@@ -97,14 +97,15 @@ def _event_utc(ts: Column) -> Column:
     return F.when(ts.rlike(_ISO_UTC), made)
 
 
-def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple = ()) -> DataFrame:
+def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple = (), actions: tuple = ()) -> DataFrame:
     """Parse every record (no deduplication) into typed columns plus ``reject_reason``.
 
     ``reject_reason`` is NULL for a good record, else the first that applies of
     'malformed' (not well-formed XML), 'no_timestamp' (no valid ISO-8601 UTC
     timestamp attribute) and 'bad_number' (a numeric field that is not an
     integer in range).  With ``keep_payload`` the raw ``event_data`` is kept;
-    columns named in ``carry`` are passed through unchanged.
+    columns named in ``carry`` are passed through unchanged, and ``actions`` names
+    further action entries to return as text.
     """
     extra = (["event_data"] if keep_payload else []) + list(carry)
     base = ["server_name", "file_name", "file_offset", "event_name", *extra]
@@ -114,19 +115,17 @@ def parse_records(records: DataFrame, keep_payload: bool = False, carry: tuple =
     markup = F.when(data.contains("<!"), F.regexp_replace(data, _LITERAL_PARTS, "$1")).otherwise(data)
     payload = F.when(~markup.rlike(_AFTER_ROOT), _payload(data))
     parsed = records.select(*base, F.inline(F.array(F.struct(payload.alias("p")))))
-    return typed_fields(parsed, base, extra)
+    return typed_fields(parsed, base, extra, actions)
 
 
-def typed_fields(parsed: DataFrame, base: list[str], extra: list[str] = ()) -> DataFrame:
-    """Typed columns and ``reject_reason`` from a payload struct column ``p``.
-
-    Shared by record parsing (``from_xml``) and by the XML file reader.
-    """
+def typed_fields(parsed: DataFrame, base: list[str], extra: list[str] = (), actions: tuple = ()) -> DataFrame:
+    """Typed columns and ``reject_reason`` from a payload struct column ``p``."""
     p = F.col("p")
     raw = [(p["_corrupt_record"].isNotNull() | p.isNull()).alias("bad_xml"),
            p["_timestamp"].alias("ts_text")]
     raw += [_first_entry(p, kind, name).alias(col) for col, kind, name, _ in NUMERIC_FIELDS]
     raw += [_first_entry(p, kind, name, field).alias(col) for col, kind, name, field in TEXT_FIELDS]
+    raw += [_first_entry(p, "action", name).alias(name) for name in actions]
     # A second generator keeps each entry lookup evaluated once per row.
     fields = parsed.select(*base, F.inline(F.array(F.struct(*raw))))
 
@@ -142,7 +141,7 @@ def typed_fields(parsed: DataFrame, base: list[str], extra: list[str] = ()) -> D
             utc.alias("event_utc")]
     cols += [F.col(col).try_cast(t).alias(col) for col, _, _, t in NUMERIC_FIELDS]
     cols += [F.col(col) for col, _, _, _ in TEXT_FIELDS]
-    cols += [reason.alias("reject_reason")] + [F.col(c) for c in extra]
+    cols += [reason.alias("reject_reason")] + [F.col(c) for c in (*extra, *actions)]
     return fields.select(*cols)
 
 

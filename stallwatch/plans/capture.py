@@ -41,9 +41,9 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
     return records
 
 
-def good_parsed(records: DataFrame) -> DataFrame:
-    """Well-formed parsed rows, repeated deliveries not yet removed."""
-    return parse_records(spread_for_parsing(records)).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+def good_parsed(records: DataFrame, actions: tuple = ()) -> DataFrame:
+    """Well-formed parsed rows, repeated deliveries not yet removed; see :func:`parse_records` for ``actions``."""
+    return parse_records(spread_for_parsing(records), actions=actions).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
 def timeouts_from_records(records: DataFrame, servers: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def timeouts_from_records(records: DataFrame, servers: DataFrame) -> DataFrame:
     return distinct_records(timeout_events(parsed, servers))
 
 
-def surviving_timeouts(records: DataFrame, servers: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct timeouts that no exception rule matches."""
-    parsed = good_parsed(records.filter(timeout_kinds_filter()))
-    return distinct_records(suppress_exceptions(timeout_events(parsed, servers), rules))
+def surviving_timeouts(records: DataFrame, servers: DataFrame, rules: DataFrame, actions: tuple = ()) -> DataFrame:
+    """Distinct timeouts that no exception rule matches, with the action entries named."""
+    parsed = good_parsed(records.filter(timeout_kinds_filter()), actions)
+    return distinct_records(suppress_exceptions(timeout_events(parsed, servers, actions), rules))
 
 
 @dataclass
