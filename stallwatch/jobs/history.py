@@ -16,6 +16,7 @@ from stallwatch.operators.common import broadcast_if_small, materialize
 from stallwatch.plans import ingest as ing
 from stallwatch.plans.capture import capture_outputs, surviving_timeouts
 from stallwatch.plans.reporting import build_reports, report_overview
+from stallwatch.plans.requests import request_messages
 from stallwatch.scheduled import scheduled_runs
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import new_run_folder
@@ -211,7 +212,8 @@ def resolve_requests(requests: DataFrame, servers: DataFrame, history: DataFrame
                      we.alias("window_end"),
                      F.when(known, F.coalesce(F.col("threshold"), F.col("_sth"), F.lit(0))).cast("int")
                      .alias("threshold"),
-                     F.coalesce(requests["recipients"], F.col("_srec")).alias("recipients"), "mail_profile")
+                     F.coalesce(requests["recipients"], F.col("_srec")).alias("recipients"), "mail_profile",
+                     F.to_date(now).alias("run_date"))
             .withColumn("status", status))
 
 
@@ -243,9 +245,7 @@ def window_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
                     .cast("bigint").alias("total_timeouts")))
 
 
-def process_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every queued report request resolved and counted; alerting ones get an outbox message."""
-    t = Tables(spark, tables_dir)
+def _counted_requests(t: Tables) -> DataFrame:
     history = t.timeouts_history
     resolved = ing.fixed_batch(resolve_requests(t.report_requests, t.monitored_servers, history))
     counted = resolved.join(window_counts(resolved.filter(F.col("status") == "ok"), history), "request_id", "left")
@@ -253,27 +253,26 @@ def process_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         .otherwise(F.coalesce("total_timeouts", F.lit(0)))
     alert = F.when(F.col("status") == "unknown_server", F.lit(None).cast("boolean")) \
         .otherwise((total > 0) & (total > F.col("threshold")))
-    out = counted.select("request_id", "server_name", "window_start", "window_end", "threshold",
-                         total.alias("total_timeouts"), alert.alias("alert"), "status",
-                         "recipients", "mail_profile")
-    _write_request_outbox(spark, out, history)
-    return out.drop("recipients", "mail_profile")
-
-
-def _write_request_outbox(spark: SparkSession, requests: DataFrame, history: DataFrame) -> None:
-    """Render and write one message per alerting request with recipients."""
-    alerting = materialize(requests.filter(F.col("alert") & F.col("recipients").isNotNull()))
-    days = alerting.select("request_id", "server_name", "window_start", "window_end",
-                           F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("_day"))
-    rows = materialize(days.join(history.withColumn("_day", F.to_date("event_time")), ["server_name", "_day"])
-                       .filter((F.col("event_time") > F.col("window_start"))
-                               & (F.col("event_time") <= F.col("window_end"))))
-    keys = alerting.select("request_id", "threshold", "window_start", "window_end")
-    rows = rows.drop("threshold", "window_start", "window_end")
-    reports = build_reports(rows, keys, alerting.select("request_id", "mail_profile", "recipients"),
-                            F.col("window_start"), F.col("window_end"), F.to_date("window_end"), TOP_N,
-                            ["request_id"])
-    reports.outbox.write.mode("errorifexists").parquet(new_run_folder(spark, "request_outbox"))
+    return materialize(counted.select("request_id", "server_name", "window_start", "window_end", "threshold",
+                                      total.alias("total_timeouts"), alert.alias("alert"), "status",
+                                      "recipients", "mail_profile", "run_date"))
+
+
+def process_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every queued report request resolved and counted; alerting ones get an outbox message."""
+    t = Tables(spark, tables_dir)
+    requests = _counted_requests(t)
+    messages = request_messages(requests, t.timeouts_history, TOP_N)
+    messages.write.mode("errorifexists").parquet(new_run_folder(spark, "request_outbox"))
+    return requests.drop("recipients", "mail_profile", "run_date")
+
+
+def report_requests_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mail message of every queued report request that alerts and has recipients."""
+    t = Tables(spark, tables_dir)
+    path = new_run_folder(spark, "request_outbox")
+    request_messages(_counted_requests(t), t.timeouts_history, TOP_N).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scheduled_reports(history: DataFrame, servers: DataFrame) -> DataFrame:

@@ -59,11 +59,15 @@ def summarize_timeouts(events: DataFrame, by: Sequence[str] = DEFAULT_BY) -> Dat
     rows with a name, so the NULL-name group has 0 but real sums.  Partial
     aggregation before the shuffle absorbs hot statements.
     """
-    by = list(by)
     # Heavy pass: hash aggregation per group and original spelling (fixed-width
     # buffers, map-side combine).  Light pass: re-aggregate the few spellings
     # of each group; only there the smallest string needs sort-based aggregation.
-    spelled = (events.withColumn("_okey", name_key("object_name"))
+    return merge_totals(spelled_totals(events, by), by)
+
+
+def spelled_totals(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Resource totals per ``by``, statement in its original spelling, query type and result."""
+    return (events.withColumn("_okey", name_key("object_name"))
                .groupBy(*by, "_okey", "query_type", "result", "object_name")
                .agg(F.sum("cpu_time").alias("sum_cpu"),
                     F.sum("duration").alias("_sum_duration"),
@@ -74,6 +78,11 @@ def summarize_timeouts(events: DataFrame, by: Sequence[str] = DEFAULT_BY) -> Dat
                     F.sum("row_count").alias("_sum_rows"),
                     F.count("row_count").alias("_n_rows"),
                     F.count("object_name").alias("n_timeouts")))
+
+
+def merge_totals(spelled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The summary of each report from :func:`spelled_totals` of its parts."""
+    by = list(by)
     summed = ["sum_cpu", "_sum_duration", "_n_duration", "sum_physical_reads", "sum_logical_reads",
               "sum_writes", "_sum_rows", "_n_rows", "n_timeouts"]
     return (spelled.groupBy(*by, "_okey", "query_type", "result")
@@ -102,9 +111,13 @@ def rank_by_count(groups: DataFrame, by: Sequence[str] = DEFAULT_BY, name: str =
 
 def top_timeouts(events: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """The ``n`` statement groups with most timeouts per report, with position ``pos``."""
+    return top_groups(summarize_timeouts(events, by), n, by)
+
+
+def top_groups(summary: DataFrame, n: int = 10, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """The ``n`` groups of a summary with most timeouts per report, with position ``pos``."""
     by = list(by)
-    s = summarize_timeouts(events, by)
-    ranked = top_n_within(s, by, _summary_order(), n)
+    ranked = top_n_within(summary, by, _summary_order(), n)
     return ranked.select(*by, "object_name", "query_type", "result", *SUMMARY_METRICS, "pos")
 
 
