@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stallwatch.functions.calendar import next_report_time, run_times_between
 from stallwatch.functions.keys import display_name, name_key
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
-from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL
-from stallwatch.jobs.params import (ALERT_CANDIDATES, JOB_RUN_TIMES, NOW_UTC, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
+from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL, TIMEOUT_EVENTS_SQL
+from stallwatch.jobs.params import (ALERT_CANDIDATES, JOB_RUN_TIMES, NOW_UTC, RECONCILE_END, RECONCILE_START, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
                                     REPORT_END, REPORT_START, RUN_DATE, TOP_N)
 from stallwatch.operators import history as hist
 from stallwatch.operators import reports as rep
 from stallwatch.operators.common import broadcast_if_small, materialize
+from stallwatch.operators.timeouts import timeout_kinds_filter
 from stallwatch.plans import ingest as ing
 from stallwatch.plans.capture import capture_outputs, surviving_timeouts
 from stallwatch.plans.reporting import build_reports, report_overview
@@ -110,6 +111,21 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def reconcile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of a rebuilt load against stored history: missing, extra or stored with other values."""
+    t = Tables(spark, tables_dir)
+    out = capture_outputs(t.xe_records.filter(timeout_kinds_filter()), t.monitored_servers, t.timeout_exceptions)
+    return hist.reconcile_history(t.timeouts_history, out.surviving, out.timeouts, RECONCILE_START, RECONCILE_END)
+
+
+def correct_history_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History with UTC times filled in and local times by zone rules, written as a new table."""
+    t = Tables(spark, tables_dir)
+    path = new_run_folder(spark, "correct_history_times") + "/history"
+    write_history(hist.correct_history_times(t.timeouts_history, t.monitored_servers), path)
+    return read_history(spark, path)
+
+
 def lost_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server, surviving timeouts that cursor-based scheduled ingest never stores."""
     t = Tables(spark, tables_dir)
@@ -415,6 +431,42 @@ SELECT (SELECT coalesce(max(id), 0) FROM timeouts_history) + row_number() OVER (
   {_HCOLS} FROM one
 """
 
+_KEY = ", ".join(hist.NATURAL_KEY)
+_VALUES = sorted(c for c in HISTORY_COLUMNS if c != "id" and c not in hist.NATURAL_KEY)
+_PERIOD = f"event_utc >= TIMESTAMP '{RECONCILE_START}' AND event_utc < TIMESTAMP '{RECONCILE_END}'"
+
+
+def _differs_sql(c: str) -> str:
+    texts = f"list(DISTINCT coalesce(CAST({c} AS VARCHAR), 'no value'))"
+    return (f"CASE WHEN list_sort({texts} FILTER (side = 'l')) IS DISTINCT FROM list_sort({texts} FILTER (side = 's')) "
+            f"THEN '{c}' END")
+
+
+RECONCILE_HISTORY_SQL = f"""
+WITH u AS (SELECT 'l' AS side, {_KEY}, {", ".join(_VALUES)} FROM {_S} WHERE {_PERIOD}
+           UNION ALL SELECT 's', {_KEY}, {", ".join(_VALUES)} FROM timeouts_history WHERE {_PERIOD}
+           UNION ALL SELECT 't', {_KEY}, {", ".join(_VALUES)} FROM ({TIMEOUT_EVENTS_SQL}) WHERE {_PERIOD}),
+g AS (SELECT {_KEY}, count(*) FILTER (side = 'l') AS n_loaded, count(*) FILTER (side = 's') AS n_stored,
+        count(*) FILTER (side = 't') AS n_known, [{", ".join(map(_differs_sql, _VALUES))}] AS differing FROM u GROUP BY {_KEY}),
+c AS (SELECT *, CASE WHEN n_loaded > 0 AND n_stored > 0 THEN list_filter(differing, lambda x: x IS NOT NULL) ELSE [] END
+        AS changed_columns FROM g WHERE n_loaded + n_stored > 0)
+SELECT {_KEY}, n_loaded, n_stored, changed_columns,
+  CASE WHEN n_stored = 0 THEN 'missing' WHEN n_loaded = 0 AND n_known > 0 THEN 'suppressed' WHEN n_loaded = 0 THEN 'extra'
+       WHEN len(changed_columns) > 0 THEN 'changed' ELSE 'equal' END AS status FROM c
+"""
+
+_OTHER_COLUMNS = ", ".join(c for c in HISTORY_COLUMNS if c not in ("event_utc", "event_time", "event_date"))
+
+CORRECT_HISTORY_TIMES_SQL = f"""
+WITH h AS (SELECT h.* EXCLUDE (event_utc), z.name AS zone,
+             coalesce(event_utc, event_time - to_minutes(CAST(m.utc_offset_minutes AS BIGINT))) AS event_utc
+           FROM timeouts_history h LEFT JOIN monitored_servers m ON m.server_name = h.server_name
+           LEFT JOIN (SELECT DISTINCT name FROM pg_timezone_names()) z ON z.name = m.time_zone),
+t AS (SELECT * EXCLUDE (event_time), CASE WHEN event_utc IS NULL OR zone IS NULL THEN event_time
+        ELSE (event_utc AT TIME ZONE 'UTC') AT TIME ZONE zone END AS event_time FROM h)
+SELECT {_OTHER_COLUMNS}, event_utc, event_time, CAST(event_time AS DATE) AS event_date FROM t
+"""
+
 LOST_LATE_EVENTS_SQL = f"""
 SELECT server_name, count(*) AS lost_rows, count(DISTINCT file_name) AS lost_files,
   min(event_time) AS first_lost, max(event_time) AS last_lost

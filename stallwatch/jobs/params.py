@@ -8,6 +8,9 @@ RUN_DATE = "2025-10-04"
 NOW_UTC = "2025-12-06 00:00:00"
 # The times (UTC) of two runs of the scheduled job.
 JOB_RUN_TIMES = ("2025-11-14 15:00:00", "2025-12-05 15:00:00")
+# The period (UTC) for which history and the records overlap.
+RECONCILE_START = "2025-10-01 00:00:00"
+RECONCILE_END = "2025-10-03 00:00:00"
 # Days whose scheduled runs are replayed.
 REPLAY_FIRST_DAY = "2025-10-01"
 REPLAY_LAST_DAY = "2025-12-05"

@@ -8,7 +8,7 @@ matter.  Identifiers increase with load order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stallwatch.functions.calendar import DEFAULT_TIMES, DEFAULT_WEEKDAYS, next_report_time
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
@@ -159,3 +159,56 @@ def replay_scheduled_ingest(surviving: DataFrame, files: DataFrame, history: Dat
                 .filter(F.col("event_time") > F.col("_cursor"))
                 .select(*surviving.columns, "run_time"))
     return with_continued_ids(appended, history, ["run_time", *LOAD_ORDER])
+
+
+def reconcile_history(history: DataFrame, surviving: DataFrame, timeouts: DataFrame, start, end) -> DataFrame:
+    """Every event with ``start <= event_utc < end`` in a rebuilt load or in history, and how the two differ.
+
+    ``surviving`` is the rebuilt load and ``timeouts`` the same before the exception
+    rules.  Events are the same if :data:`NATURAL_KEY` is, nulls included.  Both sides
+    go into one aggregation, which compares their sets of values column by
+    column, so repeated storage alone is no difference.
+
+    ``status`` is ``missing`` in history, ``suppressed`` (stored, but a rule drops it
+    now), ``extra`` (stored, but not among the timeouts), ``changed`` or ``equal``.
+    """
+    others = sorted(c for c in HISTORY_COLUMNS if c != "id" and c not in NATURAL_KEY)
+    inside = (F.col("event_utc") >= ntz(start)) & (F.col("event_utc") < ntz(end))
+    sides = [rows.filter(inside).select(*NATURAL_KEY, *others, F.lit(side).alias("side"))
+             for side, rows in (("loaded", surviving), ("stored", history))]
+    # Of the timeouts before the rules only their presence counts.
+    known = timeouts.filter(inside).select(*NATURAL_KEY, F.lit("known").alias("side"))
+    rows = sides[0].unionByName(sides[1]).unionByName(known, allowMissingColumns=True)
+    held = lambda c, side: F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct(c))))
+    count = lambda side: F.count_if(F.col("side") == side)
+    events = rows.groupBy(*NATURAL_KEY).agg(
+        count("loaded").alias("n_loaded"), count("stored").alias("n_stored"), count("known").alias("_known"),
+        F.array_compact(F.array(*[F.when(held(c, "loaded") != held(c, "stored"), F.lit(c)) for c in others])).alias("_changed"))
+    both = (F.col("n_loaded") > 0) & (F.col("n_stored") > 0)
+    status = (F.when(F.col("n_stored") == 0, "missing").when((F.col("n_loaded") == 0) & (F.col("_known") > 0), "suppressed")
+              .when(F.col("n_loaded") == 0, "extra").when(F.size("_changed") > 0, "changed").otherwise("equal"))
+    return events.filter("n_loaded + n_stored > 0").select(
+        *NATURAL_KEY, "n_loaded", "n_stored", status.alias("status"),
+        F.when(both, F.col("_changed")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
+def known_zones(spark: SparkSession) -> list[str]:
+    """Names of all time zones that Spark can convert to."""
+    return sorted(spark._jvm.java.time.ZoneId.getAvailableZoneIds())
+
+
+def correct_history_times(history: DataFrame, servers: DataFrame) -> DataFrame:
+    """History with missing UTC times filled in, and local times by the rules of each server's zone.
+
+    A missing ``event_utc`` is the local time minus the server's fixed offset.  Local
+    times then follow from ``event_utc``, daylight saving included.  Without a known
+    offset or zone, or with a zone name that doesn't exist, times stay as
+    stored.  Correcting the result again changes nothing.
+    """
+    inv = broadcast_if_small(servers.select("server_name", F.col("utc_offset_minutes").alias("_offset"), F.when(
+        F.col("time_zone").isin(known_zones(history.sparkSession)), F.col("time_zone")).alias("_zone")))
+    utc = F.coalesce("event_utc", add_minutes("event_time", -F.col("_offset")))
+    rows = history.join(inv, "server_name", "left").withColumn("event_utc", utc)
+    local = F.when(F.col("_zone").isNotNull(), F.convert_timezone(F.lit("UTC"), F.coalesce("_zone", F.lit("UTC")), F.col("event_utc")))
+    rows = rows.withColumn("event_time", F.coalesce(local, "event_time"))
+    return rows.withColumn("event_date", F.to_date("event_time")).select(*HISTORY_COLUMNS)
