@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stallwatch.functions.calendar import next_report_time, run_times_between
@@ -13,6 +15,7 @@ from stallwatch.jobs.params import (ALERT_CANDIDATES, JOB_RUN_TIMES, NOW_UTC, RE
 from stallwatch.operators import history as hist
 from stallwatch.operators import reports as rep
 from stallwatch.operators.common import broadcast_if_small, materialize
+from stallwatch.operators.masking import mask_history
 from stallwatch.operators.timeouts import timeout_kinds_filter
 from stallwatch.plans import ingest as ing
 from stallwatch.plans.capture import capture_outputs, surviving_timeouts
@@ -126,6 +129,17 @@ def correct_history_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def share_masked_history(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """A copy of history without literals, user names or client machines, written as a new table.
+
+    Give the same ``secret`` again to get the same pseudonyms; without one, a new
+    secret is made and forgotten.
+    """
+    path = new_run_folder(spark, "share_masked_history") + "/history"
+    write_history(mask_history(Tables(spark, tables_dir).timeouts_history, secret or token_bytes(32)), path)
+    return read_history(spark, path)
+
+
 def lost_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per server, surviving timeouts that cursor-based scheduled ingest never stores."""
     t = Tables(spark, tables_dir)

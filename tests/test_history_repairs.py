@@ -1,13 +1,16 @@
-"""Reconciliation of a load with history, and corrected times, on made-up rows."""
+"""Reconciliation of a load with history, corrected times and masked copies, on made-up rows."""
 
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 
+import pytest
 from pyspark.sql import functions as F
 
 from stallwatch.operators.history import correct_history_times, reconcile_history
-from stallwatch.schemas import HISTORY_COLUMNS, HISTORY, SERVERS
+from stallwatch.operators.masking import keyed_digest, mask_history
+from stallwatch.schemas import HISTORY, HISTORY_COLUMNS, SERVERS
 
 T = dt.datetime
 
@@ -48,3 +51,27 @@ def test_times_across_both_clock_changes(spark):
     assert [got[i] for i in (10, 11, 12, 13, 20)] == [(T(2025, 7, 1, 11), noon), (None, noon), (None, noon), (None, noon), (None, None)]
     assert once.filter(~F.col("event_date").eqNullSafe(F.to_date("event_time"))).isEmpty()
     assert sorted(correct_history_times(once, servers).collect(), key=lambda r: r.id) == sorted(once.collect(), key=lambda r: r.id)
+
+
+@pytest.mark.parametrize("secret", [b"k", b"long" * 40])
+def test_keyed_digests_are_standard(spark, secret):
+    texts = ["", "svc_orders", "zażółć", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(keyed_digest(secret, F.col("t")).alias("d")).collect()
+    assert [r.d for r in got] == [t if t is None else hmac.new(secret, t.encode(), "sha256").hexdigest() for t in texts]
+
+
+def test_masked_history_names_nobody(spark):
+    text = "select 'it''s' , N'x', a1, @p2 from T where i=42 and s='open"
+    rows = [{"id": 1, "username": "Bob", "client_hostname": "PC1", "sql_text": text, "query_type": "batch", "object_name": text[:20]},
+            {"id": 2, "username": "BOB  ", "client_hostname": "pc1", "sql_text": "exec p 7", "query_type": "rpc", "object_name": "p7"},
+            {"id": 3, "username": "bo", "object_name": "secret 5"}]
+    history = history_rows(spark, rows)
+    got = {r.id: r for r in mask_history(history, b"one").collect()}
+    assert got[1].sql_text == got[1].object_name == "select ? , ?, a1, @p2 from T where i=? and s=?"
+    assert (got[2].sql_text, got[2].object_name, got[3].sql_text, got[3].object_name) == ("exec p ?", "p7", None, None)
+    assert got[1].username == got[2].username != got[3].username and got[1].client_hostname != got[2].client_hostname
+    assert got[3].client_hostname is None
+    again, other = ({r.id: r.username for r in mask_history(history, s).collect()} for s in (b"one", b"two"))
+    assert again == {i: r.username for i, r in got.items()} and not set(again.values()) & set(other.values())
+    with pytest.raises(ValueError):
+        mask_history(history, b"")
