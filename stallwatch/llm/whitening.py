@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from stallwatch.llm.tasks import record_batches
-from stallwatch.llm.vectors import as_matrix
 from stallwatch.operators.common import materialize
 
 EPSILON = float(np.finfo(np.float64).eps)
