@@ -14,6 +14,9 @@ RECONCILE_END = "2025-10-03 00:00:00"
 # Days whose scheduled runs are replayed.
 REPLAY_FIRST_DAY = "2025-10-01"
 REPLAY_LAST_DAY = "2025-12-05"
+# Period searched for lasting changes.
+SHIFT_FIRST_DAY = "2025-10-01"
+SHIFT_LAST_DAY = "2025-11-30"
 TOP_N = 10
 TOP_N_PER_DATABASE = 5
 MIN_SERVERS = 5
