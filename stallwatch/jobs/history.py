@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from stallwatch.functions.calendar import next_report_time, run_times_between
 from stallwatch.functions.keys import display_name, name_key
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
-from stallwatch.jobs.capture import SUPPRESS_EXCEPTIONS_SQL, TIMEOUT_EVENTS_SQL
-from stallwatch.jobs.params import (ALERT_CANDIDATES, JOB_RUN_TIMES, NOW_UTC, RECONCILE_END, RECONCILE_START, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
+from stallwatch.jobs.capture import INVALID_RULE_PATTERNS_SQL, RULE_REGEX_SQL, SUPPRESS_EXCEPTIONS_SQL, TIMEOUT_EVENTS_SQL
+from stallwatch.jobs.params import (ALERT_CANDIDATES, ARCHIVE_CUTOFF, JOB_RUN_TIMES, NOW_UTC, RECONCILE_END, RECONCILE_START, REPLAY_FIRST_DAY, REPLAY_LAST_DAY,
                                     REPORT_END, REPORT_START, RUN_DATE, TOP_N)
 from stallwatch.operators import history as hist
 from stallwatch.operators import reports as rep
 from stallwatch.operators.common import broadcast_if_small, materialize
 from stallwatch.operators.masking import mask_history
+from stallwatch.operators.suppression import invalid_rule_patterns
 from stallwatch.operators.timeouts import timeout_kinds_filter
+from stallwatch.plans import archive as arch
 from stallwatch.plans import ingest as ing
 from stallwatch.plans.capture import capture_outputs, surviving_timeouts
 from stallwatch.plans.reporting import build_reports, report_overview
@@ -114,6 +116,28 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, path)
 
 
+def restore_hidden_timeouts(spark: SparkSession, tables_dir: str, withdrawn: list[int] | None = None) -> DataFrame:
+    """Timeouts brought back into a copy of history after rules were withdrawn.
+
+    ``withdrawn`` has rule ids; by default it is the rules whose pattern is empty or
+    matches every statement.
+    """
+    t = Tables(spark, tables_dir)
+    out = capture_outputs(t.xe_records.filter(timeout_kinds_filter()), t.monitored_servers, t.timeout_exceptions)
+    path = new_run_folder(spark, "restore_hidden_timeouts") + "/history"
+    write_history(hist.merge_history(t.timeouts_history, out.surviving), path)
+    gone = (F.arrays_overlap("problems", F.array(F.lit("empty"), F.lit("match_all"))) if withdrawn is None
+            else F.col("id").isin(withdrawn))
+    rules = invalid_rule_patterns(t.timeout_exceptions) if withdrawn is None else t.timeout_exceptions
+    return ing.restore_hidden_timeouts(spark, out.timeouts, t.timeout_exceptions, rules.filter(gone).select("id"), path)
+
+
+def archive_history(spark: SparkSession, tables_dir: str, cutoff: str = ARCHIVE_CUTOFF) -> DataFrame:
+    """Hourly totals of the stored timeouts up to ``cutoff``, which leave history."""
+    return arch.archive_history(spark, f"{tables_dir.rstrip('/')}/timeouts_history.parquet",
+                                new_run_folder(spark, "archive_history"), cutoff)
+
+
 def reconcile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of a rebuilt load against stored history: missing, extra or stored with other values."""
     t = Tables(spark, tables_dir)
@@ -446,6 +470,31 @@ SELECT (SELECT coalesce(max(id), 0) FROM timeouts_history) + row_number() OVER (
 """
 
 _KEY = ", ".join(hist.NATURAL_KEY)
+
+# Timeouts with the number of withdrawn and of remaining rules that match them, against history and one another.
+RESTORE_HIDDEN_TIMEOUTS_SQL = f"""
+WITH h AS ({MERGE_HISTORY_SQL}),
+w AS (SELECT id FROM ({INVALID_RULE_PATTERNS_SQL}) WHERE list_has_any(problems, ['empty', 'match_all'])),
+m AS (SELECT t.file_name, t.file_offset, bool_and(r.id IN (SELECT id FROM w)) AS hidden FROM ({TIMEOUT_EVENTS_SQL}) t
+      JOIN ({RULE_REGEX_SQL}) r ON r.ukey = lower(rtrim(t.username)) AND r.dkey = lower(rtrim(t.database_name))
+        AND regexp_matches(t.sql_text, r.rx) GROUP BY ALL),
+n AS (SELECT t.*, row_number() OVER (PARTITION BY {_KEY} ORDER BY file_name, file_offset) AS place
+      FROM ({TIMEOUT_EVENTS_SQL}) t JOIN m USING (file_name, file_offset) WHERE hidden
+        AND event_time <= (SELECT max(event_time) FROM h WHERE h.server_name = t.server_name)
+        AND NOT EXISTS (SELECT 1 FROM h WHERE {" AND ".join(f"h.{c} IS NOT DISTINCT FROM t.{c}" for c in hist.NATURAL_KEY)}))
+SELECT (SELECT max(id) FROM h) + row_number() OVER (ORDER BY {_LOAD_ORDER}) AS id, {_HCOLS} FROM n WHERE place = 1
+"""
+
+ARCHIVE_HISTORY_SQL = f"""
+SELECT server_name, date_trunc('hour', event_time + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS hour_end,
+  strftime(event_time, '%H') AS hour, min(object_name) AS object_name, query_type, result, count(*) AS n_rows,
+  CAST(sum(cpu_time) AS BIGINT) AS sum_cpu, CAST(sum(duration) AS BIGINT) AS sum_duration, count(duration) AS n_duration,
+  CAST(sum(physical_reads) AS BIGINT) AS sum_physical_reads, CAST(sum(logical_reads) AS BIGINT) AS sum_logical_reads,
+  CAST(sum(writes) AS BIGINT) AS sum_writes, CAST(sum(row_count) AS BIGINT) AS sum_row_count, count(row_count) AS n_row_count
+FROM timeouts_history h WHERE event_time <= TIMESTAMP '{ARCHIVE_CUTOFF}' AND id < (SELECT max(id) FROM timeouts_history)
+  AND event_time < (SELECT max(event_time) FROM timeouts_history o WHERE o.server_name = h.server_name)
+GROUP BY server_name, hour_end, hour, lower(rtrim(object_name)), query_type, result
+"""
 _VALUES = sorted(c for c in HISTORY_COLUMNS if c != "id" and c not in hist.NATURAL_KEY)
 _PERIOD = f"event_utc >= TIMESTAMP '{RECONCILE_START}' AND event_utc < TIMESTAMP '{RECONCILE_END}'"
 

@@ -14,6 +14,8 @@ RECONCILE_END = "2025-10-03 00:00:00"
 # Days whose scheduled runs are replayed.
 REPLAY_FIRST_DAY = "2025-10-01"
 REPLAY_LAST_DAY = "2025-12-05"
+# Stored timeouts up to this local time are folded into the archive.
+ARCHIVE_CUTOFF = "2025-09-15 00:00:00"
 # Period searched for lasting changes.
 SHIFT_FIRST_DAY = "2025-10-01"
 SHIFT_LAST_DAY = "2025-11-30"

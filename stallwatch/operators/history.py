@@ -8,11 +8,14 @@ matter.  Identifiers increase with load order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from stallwatch.functions.calendar import DEFAULT_TIMES, DEFAULT_WEEKDAYS, next_report_time
 from stallwatch.functions.times import FLOOR_TIME, add_minutes, ntz, utc_wall
-from stallwatch.operators.common import broadcast_if_small, global_row_number, materialize
+from stallwatch.operators.common import broadcast_if_small, global_row_number, materialize, top_n_within
+from stallwatch.operators.suppression import hidden_only_by
 from stallwatch.schemas import HISTORY_COLUMNS
 
 LOAD_ORDER = ["event_utc", "server_name", "file_name", "file_offset"]
@@ -119,6 +122,22 @@ def merge_history(history: DataFrame, source: DataFrame) -> DataFrame:
     return history.select(*HISTORY_COLUMNS).unionByName(numbered.select(*HISTORY_COLUMNS))
 
 
+def hidden_timeouts(history: DataFrame, timeouts: DataFrame, rules: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The timeouts that history lacks only because of the rules in ``withdrawn`` (their ``id``), with new ids.
+
+    Rows newer than their server's newest stored event are left to the next load,
+    so no cursor moves.  A row equal to a stored one in :data:`NATURAL_KEY`, nulls
+    included, is there already; of several equal ones the first by file and
+    offset stays.
+    """
+    newest = history.groupBy("server_name").agg(F.max("event_time").alias("_newest"))
+    rows = hidden_only_by(timeouts, rules, withdrawn).join(newest, "server_name").filter("event_time <= _newest").drop("_newest")
+    stored = history.select(*[F.col(c).alias(f"_{c}") for c in NATURAL_KEY])
+    rows = rows.join(stored, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in NATURAL_KEY]), "left_anti")
+    first = top_n_within(rows, NATURAL_KEY, [F.col("file_name"), F.col("file_offset")], 1, "_place").drop("_place")
+    return with_continued_ids(first, history).select(*HISTORY_COLUMNS)
+
+
 def assign_report_period(history: DataFrame, weekdays=DEFAULT_WEEKDAYS, times=DEFAULT_TIMES) -> DataFrame:
     """Each stored row with a time, labelled with the first scheduled report at or after it."""
     return (history.filter(F.col("event_time").isNotNull())

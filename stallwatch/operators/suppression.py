@@ -47,6 +47,14 @@ def suppress_exceptions(events: DataFrame, rules: DataFrame) -> DataFrame:
     return ev.join(rl, _match_condition(ev, rl), "left_anti").drop("_ev_user", "_ev_db")
 
 
+def hidden_only_by(events: DataFrame, rules: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Events that a rule in ``withdrawn`` (its ``id``) matches and no other rule does, unchanged."""
+    ev = _with_keys(events)
+    gone = broadcast_if_small(prepare_rules(rules.join(withdrawn, "id", "left_semi")))
+    hidden = ev.join(gone, _match_condition(ev, gone), "left_semi").select(*events.columns)
+    return suppress_exceptions(hidden, rules.join(withdrawn, "id", "left_anti"))
+
+
 def rule_matches(events: DataFrame, rules: DataFrame, keep: list[str]) -> DataFrame:
     """One row per (event, matching rule) with the event columns in ``keep``."""
     ev = _with_keys(events.select(*keep, "username", "database_name", "sql_text"))

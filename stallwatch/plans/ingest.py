@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from stallwatch.operators.history import assign_ids, incremental_batch, landed_by, merge_history, with_load_bounds
+from stallwatch.operators.history import assign_ids, hidden_timeouts, incremental_batch, landed_by, merge_history, with_load_bounds
 from stallwatch.plans.capture import capture_outputs
 from stallwatch.schemas import HISTORY_COLUMNS
 from stallwatch.session import checkpoint_root
@@ -128,3 +128,14 @@ def merge_into_history(spark: SparkSession, source: DataFrame, history_path: str
     inserted = fixed_batch(merged.join(history.select("id"), "id", "left_anti"))
     append_history(inserted, history_path)
     return read_history(spark, history_path)
+
+
+def restore_hidden_timeouts(spark: SparkSession, timeouts: DataFrame, rules: DataFrame, withdrawn: DataFrame,
+                            history_path: str) -> DataFrame:
+    """Append the timeouts that only the ``withdrawn`` rules had kept out of history; returns them.
+
+    Stored rows and cursors don't change, and a second run restores nothing.
+    """
+    restored = fixed_batch(hidden_timeouts(read_history(spark, history_path), timeouts, rules, withdrawn))
+    append_history(restored, history_path)
+    return restored

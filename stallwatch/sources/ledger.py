@@ -8,7 +8,7 @@ folder.  Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +26,14 @@ class RunLedger:
         paths = [str(f.getPath().getParent()).split("/") for f in found or []]
         return {(p[-2], p[-1].rsplit("-", 1)[0]): "/".join(p) for p in sorted(paths, reverse=True)}
 
-    def once(self, run: str, step: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """The table of a step; ``make`` is called only if no earlier attempt completed it."""
+    def store(self, run: str, step: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> str:
+        """The folder of a step's table; ``make`` is called only if no earlier attempt completed it."""
         path = self.complete().get((run, step))
         if path is None:
             path = f"{self.folder}/{run}/{step}-{uuid.uuid4().hex[:12]}"
-            make().write.parquet(path)
-        return self.spark.read.parquet(path)
+            make().write.partitionBy(*partition_by).parquet(path)
+        return path
+
+    def once(self, run: str, step: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The table of a step, made if no earlier attempt completed it."""
+        return self.spark.read.parquet(self.store(run, step, make))
