@@ -10,16 +10,16 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from stallwatch.jobs import analysis, audit, capture, history, reports
+from stallwatch.jobs import analysis, audit, capture, causes, history, reports
 from stallwatch.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (capture, reports, analysis, history, audit):
+    for module in (capture, reports, analysis, causes, history, audit):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "tables_dir"] and not name.startswith("_"):
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
                 jobs[name] = fn
     return jobs
 

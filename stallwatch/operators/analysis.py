@@ -279,19 +279,24 @@ def timeout_spikes(events: DataFrame, min_count: int = 5, weeks: int = 4, sigmas
 def timeout_bursts(rows: DataFrame, gap_minutes: int = 5, min_rows: int = 5) -> DataFrame:
     """Bursts: maximal runs of one object's timeouts on a server, each within ``gap_minutes`` of the last.
 
-    Uses session windows on ``event_utc``: a session grows while the next
-    row follows within the gap, exactly ``gap_minutes`` included.  Sessions are merged inside each task
-    before the shuffle.  Computed over the whole stored table, a late file
-    that bridges two bursts yields one merged burst, never both.
+    Exactly ``gap_minutes`` apart still belongs together.  A row opens a burst if the
+    one before it is further away; both the row before and the latest opening come
+    from scans over all tasks, so a busy statement is never sorted by one.  Computed
+    over the whole stored table, a late file that bridges two bursts yields one
+    merged burst, never both.
     """
-    e = rows.filter(F.col("object_name").isNotNull()).withColumn("_okey", name_key("object_name"))
-    names = e.groupBy("server_name", "_okey").agg(display_name("object_name").alias("object_name"))
-    gap = f"{gap_minutes} minutes"
-    bursts = (e.groupBy("server_name", "_okey", F.session_window("event_utc", gap).alias("_s"))
-              .agg(F.min("event_utc").alias("burst_start"), F.max("event_utc").alias("burst_end"),
-                   F.count(F.lit(1)).alias("n_timeouts"))
-              .filter(F.col("n_timeouts") >= min_rows))
-    return (bursts.join(names, ["server_name", "_okey"])
+    e = rows.filter(F.col("object_name").isNotNull() & F.col("event_utc").isNotNull()).withColumn("_okey", name_key("object_name"))
+    key = ["server_name", "_okey"]
+    times = aggregate_named(e, [*key, "event_utc"], {"object_name": "object_name"}, [F.count(F.lit(1)).alias("n")], {"n": "sum"})
+    times = scan_extreme(times, key, ["event_utc"], F.col("event_utc"), "_previous")
+    apart = F.col("_previous").isNull() | (F.timestamp_add("MINUTE", F.lit(gap_minutes), F.col("_previous")) < F.col("event_utc"))
+    times = times.withColumn("_opens", F.when(apart, F.col("event_utc")))
+    times = scan_extreme(times, key, ["event_utc"], F.col("_opens"), "_opened")
+    # The name is the smallest over all of a statement's rows, bursts or not.
+    bursts = times.groupBy(*key, F.coalesce("_opens", "_opened").alias("burst_start")).agg(
+        F.min("object_name").alias("object_name"), F.max("event_utc").alias("burst_end"), F.sum("n").alias("n_timeouts"))
+    names = bursts.groupBy(*key).agg(F.min("object_name").alias("object_name"))
+    return (bursts.drop("object_name").filter(F.col("n_timeouts") >= min_rows).join(names, key)
             .select("server_name", "object_name", "burst_start", "burst_end", "n_timeouts"))
 
 

@@ -7,8 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from stallwatch.operators.analysis import blocked_time
+from stallwatch.operators.analysis import blocked_time, timeout_bursts
 from stallwatch.operators.audit import rollover_losses
+from stallwatch.streaming.bursts import joined_runs
 
 START = dt.datetime(2025, 11, 3)  # a Monday
 
@@ -34,6 +35,21 @@ def test_blocked_time_of_random_spans(spark):
     assert got["alone"].peak == 1 and got["alone"].blocked_us == got["alone"].sum_duration
 
 
+def test_bursts_of_random_times(spark):
+    r = random.Random(4)
+    rows = [(s, r.choice(["p", "P ", "q", None]), r.choice([None, *[r.randrange(40) * 60 * k for k in (1, 5, 9)]])) for s in "aaab" for _ in range(90)]
+    df = spark.createDataFrame([(s, n, t if t is None else START + dt.timedelta(seconds=t)) for s, n, t in rows],
+                               "server_name string, object_name string, event_utc timestamp_ntz")
+    want = set()
+    for server in "ab":
+        for key, shown in (("p", "P "), ("q", "q")):
+            times = [(t, t, 1) for s, n, t in rows if s == server and n and n.lower().strip() == key and t is not None]
+            want |= {(server, shown, START + dt.timedelta(seconds=a), START + dt.timedelta(seconds=b), n)
+                     for a, b, n in joined_runs(times, 120) if n >= 3}
+    got = [tuple(b) for b in timeout_bursts(df.repartition(5), gap_minutes=2, min_rows=3).collect()]
+    assert len(got) == len(want) > 6 and set(got) == want
+
+
 def test_files_overwritten_before_they_are_read(spark):
     # Files of one hour each: the run at 16:00 finds those closed since 06:00, with up to nine newer ones.
     hour = lambda h: START + dt.timedelta(hours=h)
