@@ -66,11 +66,11 @@ def spans_from(value: str, lower: str, plain: str, at: int, words: dict[str, int
             yield end, min(log10(rank + 1) if rank else 99.0, log10(disguised + 1) + log10(4) if disguised else 99.0) + spelling
     if value[at].isdigit() and (date := DATE.match(value, at)):
         yield date.end(), log10(200 if date.end() - at == 4 else 200 * 365)
-    end = at + 1
+    end, turns = at + 1, 0
     while end < len(value) and lower[end] in NEIGHBOURS.get(lower[end - 1], ()):
         end += 1
         if end - at >= 3:
-            turns = sum(lower[i] == lower[i - 2] for i in range(at + 2, end)) if end - at < 50 else 0
+            turns += lower[end - 1] == lower[end - 3]
             yield end, log10(50) + log10(end - at) + turns * log10(2)
     for period in range(1, min(LONGEST_PERIOD, (len(value) - at) // 2) + 1):
         if value[at + period] != value[at]:

@@ -110,6 +110,17 @@ def test_guess_cost_knows_patterns():
     assert guess_cost("kV9#tq2LxZ0w", words) > 14
 
 
+def test_long_walks_on_the_keyboard_cost_their_turns_too():
+    # A made-up walk that turns at random.
+    r = np.random.default_rng(4)
+    row, at, walk = "qwertyuiop", 4, ""
+    for _ in range(80):
+        at = min(max(at + r.choice([-1, 1]), 0), 9) if 0 < at < 9 else abs(at - 1)
+        walk += row[at]
+    costs = [guess_cost(walk[:n], {}) for n in range(40, 81)]
+    assert costs == sorted(costs)
+
+
 def test_eigenvectors_within_clusters():
     r = np.random.default_rng(1)
     q = np.linalg.qr(r.normal(size=(60, 60)))[0]
