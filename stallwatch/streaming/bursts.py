@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stallwatch.functions.keys import name_key
 from stallwatch.functions.times import EPOCH_NTZ, micros_between, ntz
-from stallwatch.streaming.ingest import IngestPaths, read_landing, rejected_records, surviving_records
+from stallwatch.streaming.ingest import IngestPaths, rejected_records, store_parsed, surviving_records
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,11 +83,16 @@ def run_bursts(spark: SparkSession, landing_dir: str, servers: DataFrame, rules:
 
     Both sinks have a commit log, so a restart loses and repeats no change.
     """
-    source = read_landing(spark, landing_dir, files_per_trigger)
-    changes = burst_changes(surviving_records(source, servers, rules))
+    _, schema = store_parsed(spark, landing_dir, paths, files_per_trigger=files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        # Each task of the parser writes a file.
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger * spark.sparkContext.defaultParallelism)
+    parsed = reader.parquet(paths.parsed)
+    changes = burst_changes(surviving_records(parsed, servers, rules))
     started = [rows.writeStream.format("parquet").outputMode("append").option("path", path)
                .option("checkpointLocation", f"{paths.checkpoint}/{name}").trigger(availableNow=True).start()
-               for rows, path, name in ((changes, paths.sink, "bursts"), (rejected_records(source), paths.quarantine, "quarantine"))]
+               for rows, path, name in ((changes, paths.sink, "bursts"), (rejected_records(parsed), paths.quarantine, "quarantine"))]
     for query in started:
         query.awaitTermination()
 
