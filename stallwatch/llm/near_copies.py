@@ -154,7 +154,7 @@ def stored_by_id(rows: DataFrame) -> DataFrame:
 def confirmed_links(pairs: DataFrame, codes: DataFrame, sets: DataFrame, least_matches: int, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose signatures agree and whose full sets are similar enough."""
     sizes = 100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles")
-    likely = materialize(with_both_ends(pairs, codes, ["n_shingles", "codes"])
+    likely = materialize(with_both_ends(materialize(pairs), codes, ["n_shingles", "codes"])
                          .filter(sizes & (agreeing("a_codes", "b_codes") >= least_matches)).select("a", "b"))
     return materialize(similar_sets(likely, sets, percent))
 
@@ -181,7 +181,8 @@ def link_classes(postings: DataFrame, codes: DataFrame, sets: DataFrame, least_m
     if apart.isEmpty():
         return labels
     more = confirmed_links(leftover_pairs(apart, sets, percent), codes, sets, least_matches, percent)
-    return labels if more.isEmpty() else connected_components(links.union(more)).toDF("id", "component")
+    # The groups found so far are stars already, so joining them takes fewer rounds than all links would.
+    return labels if more.isEmpty() else connected_components(labels.toDF("a", "b").union(more)).toDF("id", "component")
 
 
 def near_copies(docs: DataFrame, percent: int = 75, least_matches: int = LEAST_MATCHES, id_col: str = "doc_id",
