@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stallwatch.operators.parsing import dedupe_records, parse_events, quarantine_bad_records
+from stallwatch.operators import parsing
+from stallwatch.operators.parsing import dedupe_records, parse_events, parse_records, quarantine_bad_records
 
 
 def _event(ts='timestamp="2025-10-02T13:37:29.1234567Z"', entries=""):
@@ -79,3 +80,20 @@ def test_markup_within_literal_text_is_no_end(spark):
     recs = _records(spark, rows)
     assert {r["file_offset"]: r["statement"] for r in parse_events(recs).collect()} == {1: "a</event> b <c>", 2: None, 4: None}
     assert {r["file_offset"] for r in quarantine_bad_records(recs).collect()} == {3, 5}
+
+
+def test_plain_records_equal_what_the_xml_parser_reads(spark):
+    # Made-up statement texts; a comment after a record sends it through the XML parser.
+    values = ["", " ", "exec p", "  a &lt;1&gt; &amp;lt; &quot;&apos;\r\n\t", "a > b", "$1 \\2", "data result", "x" * 50_000, "&lt;" * 20_000]
+    plain = [_event(entries=_data("duration", "7\n") + _data("statement", v) + _data("result", "2", "Abort") + _data("duration", "x")
+                    + _action("username", v)) for v in values]
+    other = [_event(entries=_data("statement", v)) for v in ("&#13;", "&other;", "a & b", "a]]>b", "a\x01b", "a\uffffb", "<b/>")]
+    other += [_event() + _event(), _event(entries="text"), _event(entries=_data("result", "2") + "\n"), _event()[:-8], "x</event>", "</event>", ""]
+    rows = [(i, xml) for i, xml in enumerate(plain + other)]
+    flat = F.regexp_replace("event_data", parsing._PLAIN_PART, parsing._FLAT_PART)
+    found = _records(spark, rows).filter(parsing._is_plain(F.col("event_data"), flat)).select("file_offset").collect()
+    assert {r[0] for r in found} == set(range(len(plain)))
+    by_pattern = parse_records(_records(spark, rows)).orderBy("file_offset").collect()
+    by_parser = parse_records(_records(spark, [(i, xml + "<!-- -->") for i, xml in rows])).orderBy("file_offset").collect()
+    assert by_pattern == by_parser
+    assert by_pattern[3]["statement"] == "  a <1> &lt; \"'\r\n\t" and by_pattern[3]["duration"] == 7
