@@ -128,12 +128,17 @@ def start_alerts(rows: DataFrame, servers: DataFrame, out_path: str, outbox_path
     once even across restarts; a replayed batch rewrites its own folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.drop("first_alert").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-        (batch.filter(F.col("first_alert"))
-         .select("server_name", "report_time", "n_timeouts", "trigger_utc",
-                 F.concat(F.lit("["), F.col("server_name"), F.lit("] timeouts above threshold for report "),
-                          F.date_format("report_time", "yyyy-MM-dd HH:mm")).alias("subject"))
-         .write.mode("overwrite").parquet(f"{outbox_path}/batch={batch_id}"))
+        # Both outputs come from one run of the state step.
+        batch = batch.persist()
+        try:
+            batch.drop("first_alert").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+            (batch.filter(F.col("first_alert"))
+             .select("server_name", "report_time", "n_timeouts", "trigger_utc",
+                     F.concat(F.lit("["), F.col("server_name"), F.lit("] timeouts above threshold for report "),
+                              F.date_format("report_time", "yyyy-MM-dd HH:mm")).alias("subject"))
+             .write.mode("overwrite").parquet(f"{outbox_path}/batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     w = (alert_updates(rows, servers).writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint))
