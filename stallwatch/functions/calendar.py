@@ -3,7 +3,7 @@
 Reports run on chosen weekdays at fixed local times (by default Monday to
 Friday at 06:00 and 16:00).  An event belongs to the first report time at or
 after it; Friday 16:00:01 and weekend events wait for Monday 06:00.  Computed
-per row with array functions, so labelling needs no shuffle.
+per row, so labelling needs no shuffle.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def next_report_time(ts: str | Column, weekdays=DEFAULT_WEEKDAYS, times=DEFAULT_
         for hms in sorted(times, key=_seconds):
             cand = F.timestamp_add("SECOND", F.lit(_seconds(hms)), start)
             candidates.append(F.when(F.array_contains(wanted, iso_weekday(d)) & (cand >= t), cand))
-    return F.when(t.isNotNull(), F.array_min(F.array(*candidates)))
+    # Candidates ascend, so the first that fits is the earliest and the later ones are not worked out.
+    return F.when(t.isNotNull(), F.coalesce(*candidates, F.lit(None)))
 
 
 def run_times_between(first_day: str, last_day: str, weekdays=DEFAULT_WEEKDAYS,
